@@ -108,3 +108,65 @@ def typed_observations(spark: SparkSession, root: str, validate: bool = True) ->
     if validate:
         fail_if_any(typed.where(F.col("fault").isNotNull()), "unreadable_cell")
     return typed.drop("fault")
+
+
+# Reference SQL (DuckDB dialect) for the shapes above, over views named like the input
+# tables. The query modules build their reference statements from these pieces; tests run
+# them against the same tables and compare.
+
+# Canonical area code and year from a sheet's number-as-text key.
+AREA_CODE_SQL = ("lpad(CAST(CAST(trunc(CAST({c} AS DOUBLE)) AS BIGINT) AS VARCHAR), "
+                 "CAST(greatest(length(CAST(CAST(trunc(CAST({c} AS DOUBLE)) AS BIGINT) AS VARCHAR)), 2) AS INTEGER), '0')")
+YEAR_SQL = "CAST(CAST(trunc(CAST({c} AS DOUBLE)) AS BIGINT) AS VARCHAR)"
+# A raw cell read by its unit; null when missing or unreadable.
+VALUE_SQL = r"""CASE
+  WHEN {raw} IS NULL OR {raw} = '-' THEN NULL
+  WHEN {unit} IN ('%', 'Average') AND regexp_full_match(replace({raw}, ',', '.'), '-?[0-9]+(\.[0-9]+)?')
+    THEN CAST(replace({raw}, ',', '.') AS DOUBLE)
+  WHEN {unit} = 'Count' AND regexp_full_match(replace(replace({raw}, '.', ''), ',', ''), '-?[0-9]+')
+    THEN CAST(replace(replace({raw}, '.', ''), ',', '') AS DOUBLE)
+  WHEN {unit} = 'Rupiah' AND regexp_full_match({raw}, '-?[0-9]+(\.[0-9]+)?') THEN CAST({raw} AS DOUBLE)
+END"""
+
+SELECTED_OBSERVATIONS_SQL = """
+selected AS (
+  SELECT file_id, file_name, modified_at FROM source_files
+  WHERE folder_id = 'fld-cleaned-001' AND mime_type = 'application/vnd.google-apps.spreadsheet'
+    AND suffix(file_name, 'cleaned')),
+wide AS (
+  SELECT file_id, province, indicator_id, year_2018, year_2019, year_2020, year_2021, year_2022, year_2023
+  FROM sheet_rows WHERE file_id IN (SELECT file_id FROM selected)),
+obs AS (
+  SELECT file_id, province AS area_name, indicator_id AS indicator_code, '2018' AS year, year_2018 AS raw FROM wide
+  UNION ALL SELECT file_id, province, indicator_id, '2019', year_2019 FROM wide
+  UNION ALL SELECT file_id, province, indicator_id, '2020', year_2020 FROM wide
+  UNION ALL SELECT file_id, province, indicator_id, '2021', year_2021 FROM wide
+  UNION ALL SELECT file_id, province, indicator_id, '2022', year_2022 FROM wide
+  UNION ALL SELECT file_id, province, indicator_id, '2023', year_2023 FROM wide)"""
+
+GRID_SQL = f"""
+area_m AS (SELECT *, {AREA_CODE_SQL.format(c='id')} AS area_code FROM area_master),
+year_m AS (SELECT row_no, year AS year_raw, {YEAR_SQL.format(c='year')} AS year, notes FROM year_master),
+areas AS (SELECT DISTINCT area_code, area_name FROM area_m),
+inds AS (SELECT DISTINCT indicator_code, indicator_name, unit FROM indicator_master),
+yrs AS (SELECT DISTINCT year FROM year_m),
+grid AS (
+  SELECT a.area_code, a.area_name, i.indicator_code, i.indicator_name, i.unit, y.year
+  FROM areas a CROSS JOIN inds i CROSS JOIN yrs y)"""
+
+DENSE_SQL = f"""
+dense_raw AS (
+  SELECT g.area_code, g.area_name, g.indicator_code, g.indicator_name, g.unit, g.year, o.raw
+  FROM grid g LEFT JOIN obs o
+    ON g.area_name = o.area_name AND g.indicator_code = o.indicator_code AND g.year = o.year),
+dense AS (
+  SELECT area_code, area_name, indicator_code, indicator_name, unit, year,
+         {VALUE_SQL.format(raw='raw', unit='unit')} AS value
+  FROM dense_raw),
+pop AS (SELECT * FROM dense WHERE value IS NOT NULL AND area_code <> '00')"""
+
+# Dense staging rows of the warehouse.
+PREPARE_OBSERVATIONS_SQL = (
+    f"WITH {SELECTED_OBSERVATIONS_SQL},{GRID_SQL},{DENSE_SQL}\n"
+    "SELECT area_code, area_name, indicator_code, indicator_name, unit, year, value FROM dense"
+)

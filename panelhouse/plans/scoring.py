@@ -15,7 +15,14 @@ from panelhouse.functions.values import is_rankable
 from panelhouse.operators import ranking
 from panelhouse.operators.facts import THRESHOLD_COLUMNS, rounded_thresholds, thresholds_in_use, with_grade
 from panelhouse.operators.reshape import area_members, indicator_members, year_members
-from panelhouse.plans.observations import DENSE_COLUMNS, Prepared, prepare
+from panelhouse.plans.observations import (
+    DENSE_COLUMNS,
+    DENSE_SQL,
+    GRID_SQL,
+    SELECTED_OBSERVATIONS_SQL,
+    Prepared,
+    prepare,
+)
 
 GROUP = ["indicator_code"]
 
@@ -164,3 +171,77 @@ def export_rows(prep: Prepared, thresholds: DataFrame) -> DataFrame:
     return prep.masters.indicator.join(F.broadcast(computed), "indicator_code", "left").select(
         *prep.masters.indicator.columns, *[c.replace("threshold_", "computed_") for c in THRESHOLD_COLUMNS])
 
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over views named like the input tables.
+
+_PREPARED = f"WITH {SELECTED_OBSERVATIONS_SQL},{GRID_SQL},{DENSE_SQL}"
+_QUANTILES = """
+quantiles AS (
+  SELECT indicator_code, quantile_cont(value, 0.7) AS threshold_grade_a,
+         quantile_cont(value, 0.55) AS threshold_grade_b, quantile_cont(value, 0.4) AS threshold_grade_c
+  FROM pop GROUP BY indicator_code),
+rounded AS (
+  SELECT indicator_code, round(threshold_grade_a, 6) AS threshold_grade_a,
+         round(threshold_grade_b, 6) AS threshold_grade_b, round(threshold_grade_c, 6) AS threshold_grade_c
+  FROM quantiles),
+hand AS (
+  SELECT indicator_code, threshold_grade_a, threshold_grade_b, threshold_grade_c FROM indicator_master
+  QUALIFY row_number() OVER (PARTITION BY indicator_code ORDER BY row_no DESC) = 1)"""
+_POSITIONS = """
+positions AS (
+  SELECT *, count(*) OVER (PARTITION BY indicator_code) AS group_size,
+         rank() OVER (PARTITION BY indicator_code ORDER BY value) AS rank
+  FROM pop)"""
+_Q_POSITION = "CASE WHEN group_size = 1 THEN NULL ELSE (rank - 1)::DOUBLE / (group_size - 1) * 100 END"
+
+
+def grade_sql(t: str, row: str = "") -> str:
+    """The letter-grade CASE over ``value`` and ``area_code`` (of alias ``row``, if given)
+    and the thresholds of alias ``t``."""
+    r = f"{row}." if row else ""
+    return (f"CASE WHEN {r}value IS NULL OR {r}area_code = '00' THEN NULL "
+            f"WHEN {r}value > {t}.threshold_grade_a THEN 'A' WHEN {r}value > {t}.threshold_grade_b THEN 'B' "
+            f"WHEN {r}value > {t}.threshold_grade_c THEN 'C' ELSE 'D' END")
+
+
+INDICATOR_QUANTILE_THRESHOLDS_SQL = f"{_PREPARED},{_QUANTILES} SELECT * FROM quantiles"
+
+INDICATOR_PERCENT_POSITION_SQL = f"""{_PREPARED},{_POSITIONS}
+SELECT area_code, indicator_code, year, value, group_size, rank, {_Q_POSITION} AS q_position FROM positions"""
+
+GRADE_EACH_AREA_INDICATOR_YEAR_SQL = f"""{_PREPARED},{_QUANTILES}
+SELECT d.area_code, d.indicator_code, d.year, d.value, {grade_sql('r', 'd')} AS grade
+FROM dense d LEFT JOIN rounded r ON d.indicator_code = r.indicator_code"""
+
+DENSE_WITH_GROUP_STATS_SQL = f"""{_PREPARED},{_QUANTILES},{_POSITIONS},
+stats AS (
+  SELECT DISTINCT indicator_code, value, {_Q_POSITION} AS q_position FROM positions)
+SELECT d.*, CASE WHEN d.value IS NOT NULL AND d.area_code <> '00' THEN s.q_position END AS q_position,
+       CASE WHEN d.value IS NOT NULL AND d.area_code <> '00' THEN q.threshold_grade_a END AS threshold_grade_a,
+       CASE WHEN d.value IS NOT NULL AND d.area_code <> '00' THEN q.threshold_grade_b END AS threshold_grade_b,
+       CASE WHEN d.value IS NOT NULL AND d.area_code <> '00' THEN q.threshold_grade_c END AS threshold_grade_c
+FROM dense d
+LEFT JOIN stats s ON d.indicator_code = s.indicator_code AND d.value = s.value
+LEFT JOIN quantiles q ON d.indicator_code = q.indicator_code"""
+
+GRADE_DISTRIBUTION_SQL = f"""{_PREPARED},{_QUANTILES},
+graded AS (SELECT d.indicator_code, d.year, {grade_sql('h', 'd')} AS grade
+           FROM dense d LEFT JOIN hand h ON d.indicator_code = h.indicator_code)
+SELECT indicator_code, year, grade, count(*) AS n FROM graded WHERE grade IS NOT NULL GROUP BY ALL"""
+
+GRADE_SHIFT_HAND_VS_COMPUTED_SQL = f"""{_PREPARED},{_QUANTILES},
+graded AS (SELECT p.indicator_code, {grade_sql('h', 'p')} AS hand_grade, {grade_sql('r', 'p')} AS computed_grade
+           FROM pop p LEFT JOIN hand h ON p.indicator_code = h.indicator_code
+           LEFT JOIN rounded r ON p.indicator_code = r.indicator_code)
+SELECT indicator_code, hand_grade, computed_grade, count(*) AS n FROM graded GROUP BY ALL"""
+
+INDICATOR_COVERAGE_SQL = f"""{_PREPARED}
+SELECT indicator_code, year, count(*) AS n_rows, count(value) AS n_values,
+       count(DISTINCT CASE WHEN value IS NOT NULL THEN area_code END) AS n_areas
+FROM dense GROUP BY indicator_code, year"""
+
+EXPORT_INDICATOR_THRESHOLDS_SQL = f"""{_PREPARED},{_QUANTILES}
+SELECT m.*, q.threshold_grade_a AS computed_grade_a, q.threshold_grade_b AS computed_grade_b,
+       q.threshold_grade_c AS computed_grade_c
+FROM indicator_master m LEFT JOIN quantiles q ON m.indicator_code = q.indicator_code"""

@@ -27,7 +27,18 @@ from panelhouse.operators.facts import (
     thresholds_in_use,
 )
 from panelhouse.plans import scoring
-from panelhouse.plans.observations import DENSE_COLUMNS, Prepared, prepare
+from panelhouse.plans.observations import (
+    AREA_CODE_SQL,
+    DENSE_COLUMNS,
+    DENSE_SQL,
+    GRID_SQL,
+    PREPARE_OBSERVATIONS_SQL,
+    SELECTED_OBSERVATIONS_SQL,
+    YEAR_SQL,
+    Prepared,
+    prepare,
+)
+from panelhouse.plans.scoring import grade_sql
 from panelhouse.sources.masters import Masters, load_masters
 from panelhouse.sources.store import Run, TableStore, workspace_dir
 from panelhouse.sources.tables import SCHEMAS, read_table
@@ -330,3 +341,154 @@ def dimension_attribute_diff_job(spark: SparkSession, root: str) -> DataFrame:
     stored, upserted = _all_upserts(spark, root)
     specs = {s.name: s for s in dims.DIMENSIONS}
     return _union([dims.attribute_diff(stored[n], df, specs[n]) for n, df in upserted.items()])
+
+
+# Reference SQL (DuckDB dialect) for the jobs above, over views named like the input tables.
+
+_M = "'--EMPTY VALUE DATA--'"
+
+
+def _upsert_sql(name: str, key: str, attrs: tuple[str, ...], order: str) -> str:
+    """CTE ``up_<name>`` (id, key, attrs, change) from CTEs ``src_<name>`` and ``st_<name>``."""
+    a = ", ".join(attrs)
+    picked = ", ".join(f"CASE WHEN w._hit THEN w.{c} ELSE s.{c} END AS {c}" for c in attrs)
+    return f"""
+win_{name} AS (
+  SELECT *, true AS _hit FROM src_{name}
+  QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1),
+up_{name} AS (
+  SELECT s.id, s.{key}, {picked},
+         CASE WHEN w._hit THEN 'updated' ELSE 'retained' END AS change
+  FROM st_{name} s LEFT JOIN win_{name} w ON s.{key} = w.{key}
+  UNION ALL
+  SELECT (SELECT coalesce(max(id), 0) FROM st_{name}) + row_number() OVER (ORDER BY row_no) AS id,
+         {key}, {a}, 'inserted'
+  FROM win_{name} WHERE {key} NOT IN (SELECT {key} FROM st_{name}))"""
+
+
+_YEAR_ATTRS = ("note",)
+_LOC_ATTRS = ("area_name", "area_type", "region_code", "region_name", "income_level_code", "income_level_name")
+_IND_ATTRS = ("indicator_name", "category_id", "category_name", "sub_category_id", "sub_category_name",
+              "area_type_id", "area_type_name", "unit")
+
+DIMENSIONS_SQL = f"""
+src_year AS (SELECT coalesce(year, {_M}) AS year, coalesce(notes, {_M}) AS note, row_no FROM year_m),
+st_year AS (SELECT id, {YEAR_SQL.format(c='year')} AS year, note FROM wh_dim_year),
+{_upsert_sql("year", "year", _YEAR_ATTRS, "row_no DESC").strip()},
+awi AS (
+  SELECT a.row_no, a.area_code, a.area_name, a.area_type, a.id_region, a.region_group,
+         i.row_no AS income_row_no, i.id_pendapatan, i.tingkat_pendapatan
+  FROM area_m a LEFT JOIN income_master i ON a.area_name = i.provinsi),
+src_loc AS (
+  SELECT coalesce(area_code, {_M}) AS area_code, coalesce(area_name, {_M}) AS area_name,
+         coalesce(area_type, {_M}) AS area_type, coalesce(id_region, {_M}) AS region_code,
+         coalesce(region_group, {_M}) AS region_name, coalesce(id_pendapatan, {_M}) AS income_level_code,
+         coalesce(tingkat_pendapatan, {_M}) AS income_level_name, row_no, income_row_no
+  FROM awi),
+st_loc AS (
+  SELECT id, {AREA_CODE_SQL.format(c='area_code')} AS area_code, {", ".join(_LOC_ATTRS)} FROM wh_dim_area),
+{_upsert_sql("loc", "area_code", _LOC_ATTRS, "row_no DESC, income_row_no DESC NULLS LAST").strip()},
+src_ind AS (
+  SELECT coalesce(indicator_code, {_M}) AS indicator_code, coalesce(indicator_name, {_M}) AS indicator_name,
+         coalesce(category_id, {_M}) AS category_id, coalesce(category, {_M}) AS category_name,
+         coalesce(sub_category_id, {_M}) AS sub_category_id, coalesce(sub_category, {_M}) AS sub_category_name,
+         coalesce(area_id, {_M}) AS area_type_id, coalesce(area_type, {_M}) AS area_type_name,
+         coalesce(unit, {_M}) AS unit, row_no
+  FROM indicator_master),
+st_ind AS (SELECT id, indicator_code, {", ".join(_IND_ATTRS)} FROM wh_dim_indicator),
+{_upsert_sql("ind", "indicator_code", _IND_ATTRS, "row_no DESC").strip()}"""
+
+_WITH_DIMS = f"WITH {GRID_SQL},{DIMENSIONS_SQL}"
+_WITH_ALL = f"WITH {SELECTED_OBSERVATIONS_SQL},{GRID_SQL},{DENSE_SQL},{DIMENSIONS_SQL}"
+
+UPSERT_DIM_YEAR_SQL = f"{_WITH_DIMS} SELECT id, year, note FROM up_year"
+UPSERT_DIM_LOCATION_SQL = f"{_WITH_DIMS} SELECT id, area_code, {', '.join(_LOC_ATTRS)} FROM up_loc"
+UPSERT_DIM_INDICATOR_SQL = f"{_WITH_DIMS} SELECT id, indicator_code, {', '.join(_IND_ATTRS)} FROM up_ind"
+
+REFRESH_DIMENSIONS_SQL = f"""{_WITH_DIMS}
+SELECT 'dim_year' AS dimension, count(*) FILTER (WHERE change = 'inserted') AS inserted,
+       count(*) FILTER (WHERE change = 'updated') AS updated, count(*) FILTER (WHERE change = 'retained') AS retained
+FROM up_year
+UNION ALL SELECT 'dim_location', count(*) FILTER (WHERE change = 'inserted'), count(*) FILTER (WHERE change = 'updated'),
+       count(*) FILTER (WHERE change = 'retained') FROM up_loc
+UNION ALL SELECT 'dim_indicator', count(*) FILTER (WHERE change = 'inserted'), count(*) FILTER (WHERE change = 'updated'),
+       count(*) FILTER (WHERE change = 'retained') FROM up_ind"""
+
+NEW_DIMENSION_KEYS_SQL = f"""{_WITH_DIMS}
+SELECT 'dim_year' AS dimension, year AS business_key, id FROM up_year WHERE change = 'inserted'
+UNION ALL SELECT 'dim_location', area_code, id FROM up_loc WHERE change = 'inserted'
+UNION ALL SELECT 'dim_indicator', indicator_code, id FROM up_ind WHERE change = 'inserted'"""
+
+STALE_DIMENSION_MEMBERS_SQL = f"""{_WITH_DIMS}
+SELECT 'dim_year' AS dimension, id, year AS business_key FROM up_year WHERE change = 'retained'
+UNION ALL SELECT 'dim_location', id, area_code FROM up_loc WHERE change = 'retained'
+UNION ALL SELECT 'dim_indicator', id, indicator_code FROM up_ind WHERE change = 'retained'"""
+
+
+def _diff_sql(dim: str, name: str, key: str, attrs: tuple[str, ...]) -> str:
+    return "\nUNION ALL ".join(
+        f"SELECT '{dim}' AS dimension, s.{key} AS business_key, '{c}' AS column_name, s.{c} AS old_value, "
+        f"u.{c} AS new_value FROM st_{name} s JOIN up_{name} u ON s.id = u.id "
+        f"WHERE u.change = 'updated' AND s.{c} IS DISTINCT FROM u.{c}"
+        for c in attrs)
+
+
+DIMENSION_ATTRIBUTE_DIFF_SQL = f"""{_WITH_DIMS}
+{_diff_sql("dim_year", "year", "year", _YEAR_ATTRS)}
+UNION ALL {_diff_sql("dim_location", "loc", "area_code", _LOC_ATTRS)}
+UNION ALL {_diff_sql("dim_indicator", "ind", "indicator_code", _IND_ATTRS)}"""
+
+_HAND = """
+hand AS (
+  SELECT indicator_code, threshold_grade_a, threshold_grade_b, threshold_grade_c FROM indicator_master
+  QUALIFY row_number() OVER (PARTITION BY indicator_code ORDER BY row_no DESC) = 1)"""
+_COMPUTED = """
+rounded AS (
+  SELECT indicator_code, round(quantile_cont(value, 0.7), 6) AS threshold_grade_a,
+         round(quantile_cont(value, 0.55), 6) AS threshold_grade_b,
+         round(quantile_cont(value, 0.4), 6) AS threshold_grade_c
+  FROM pop GROUP BY indicator_code)"""
+_RESOLVED = """
+resolved AS (
+  SELECT y.id AS dim_year_id, i.id AS dim_indicator_id, l.id AS dim_location_id, d.value, d.area_code,
+         d.indicator_code
+  FROM dense d JOIN up_year y ON d.year = y.year JOIN up_loc l ON d.area_code = l.area_code
+  JOIN up_ind i ON d.indicator_code = i.indicator_code)"""
+
+RESOLVE_SURROGATE_KEYS_SQL = f"""{_WITH_ALL},{_RESOLVED}
+SELECT dim_year_id, dim_indicator_id, dim_location_id, value FROM resolved"""
+
+LOAD_GRADED_WAREHOUSE_SQL = f"""{_WITH_ALL},{_RESOLVED},{_HAND}
+SELECT r.dim_year_id, r.dim_indicator_id, r.dim_location_id, r.value, {grade_sql('h', 'r')} AS relative_value
+FROM resolved r JOIN hand h ON r.indicator_code = h.indicator_code"""
+
+SORTED_GRADED_FACT_SQL = f"""SELECT * FROM ({LOAD_GRADED_WAREHOUSE_SQL})
+ORDER BY value ASC NULLS LAST, dim_indicator_id"""
+
+GRADE_BY_COMPUTED_THRESHOLDS_SQL = f"""{_WITH_ALL},{_RESOLVED},{_COMPUTED}
+SELECT r.dim_year_id, r.dim_indicator_id, r.dim_location_id, r.value, {grade_sql('t', 'r')} AS relative_value
+FROM resolved r LEFT JOIN rounded t ON r.indicator_code = t.indicator_code"""
+
+GRADED_FACT_REPORT_SQL = f"""WITH fact AS ({LOAD_GRADED_WAREHOUSE_SQL}),
+{GRID_SQL.strip()},{DIMENSIONS_SQL}
+SELECT y.year, l.area_code, l.area_name, l.region_name, l.income_level_name, i.indicator_code, i.indicator_name,
+       i.category_name, i.unit, f.value, f.relative_value
+FROM fact f JOIN up_year y ON f.dim_year_id = y.id JOIN up_loc l ON f.dim_location_id = l.id
+JOIN up_ind i ON f.dim_indicator_id = i.id"""
+
+LOAD_RANKED_WAREHOUSE_SQL = f"""{_WITH_ALL},
+positions AS (
+  SELECT indicator_code, value, count(*) OVER (PARTITION BY indicator_code) AS group_size,
+         rank() OVER (PARTITION BY indicator_code ORDER BY value) AS rank
+  FROM pop),
+stats AS (SELECT DISTINCT indicator_code, value,
+                 CASE WHEN group_size = 1 THEN NULL ELSE (rank - 1)::DOUBLE / (group_size - 1) * 100 END AS q
+          FROM positions)
+SELECT y.id AS dim_year_id, i.id AS dim_indicator_id, l.id AS dim_area_id, d.value,
+       CASE WHEN d.area_code <> '00' THEN s.q END AS grade_index
+FROM dense d JOIN up_year y ON d.year = y.year JOIN up_loc l ON d.area_code = l.area_code
+JOIN up_ind i ON d.indicator_code = i.indicator_code
+LEFT JOIN stats s ON d.indicator_code = s.indicator_code AND d.value = s.value
+WHERE d.value IS NOT NULL"""
+
+STAGE_ROUNDTRIP_SQL = PREPARE_OBSERVATIONS_SQL
