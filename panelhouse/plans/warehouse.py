@@ -492,3 +492,19 @@ LEFT JOIN stats s ON d.indicator_code = s.indicator_code AND d.value = s.value
 WHERE d.value IS NOT NULL"""
 
 STAGE_ROUNDTRIP_SQL = PREPARE_OBSERVATIONS_SQL
+
+LOAD_AUDIT_COUNTS_SQL = f"""{_WITH_ALL},{_RESOLVED},{_HAND},
+fact AS (
+  SELECT r.value, {grade_sql('h', 'r')} AS relative_value
+  FROM resolved r JOIN hand h ON r.indicator_code = h.indicator_code)
+SELECT 'wide_rows' AS metric, count(*) AS n FROM wide
+UNION ALL SELECT 'long_rows', count(*) FROM obs
+UNION ALL SELECT 'grid_rows', count(*) FROM grid
+UNION ALL SELECT 'dense_rows', count(*) FROM dense
+UNION ALL SELECT 'dense_values', count(value) FROM dense
+UNION ALL SELECT 'dim_year_rows', count(*) FROM up_year
+UNION ALL SELECT 'dim_location_rows', count(*) FROM up_loc
+UNION ALL SELECT 'dim_indicator_rows', count(*) FROM up_ind
+UNION ALL SELECT 'fact_rows', count(*) FROM fact
+UNION ALL SELECT 'fact_values', count(value) FROM fact
+UNION ALL SELECT 'fact_grades', count(relative_value) FROM fact"""

@@ -11,6 +11,7 @@ overwritten, a run may read the tables it replaces.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 from dataclasses import dataclass, field
 
@@ -31,7 +32,8 @@ def workspace_dir(spark: SparkSession) -> str:
     """The shared folder this session writes warehouse tables to.
 
     ``panelhouse.warehouse.dir`` if set, else a folder under the session's
-    ``spark.checkpoint.dir``. On a cluster both must name shared storage.
+    ``spark.checkpoint.dir``. On a cluster one of them must name shared storage; only a
+    local-mode session without either gets a fresh scratch checkpoint folder.
     """
     explicit = spark.conf.get("panelhouse.warehouse.dir", None)
     if explicit:
@@ -39,6 +41,10 @@ def workspace_dir(spark: SparkSession) -> str:
     checkpoint = checkpoint_dir(spark)
     if checkpoint:
         return f"{checkpoint.rstrip('/')}/panelhouse"
+    if spark.sparkContext.master.startswith("local"):
+        # One machine runs every task, so a fresh local folder is shared by all of them.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="panelhouse-") + "/checkpoints")
+        return f"{checkpoint_dir(spark).rstrip('/')}/panelhouse"
     raise RuntimeError("set panelhouse.warehouse.dir or spark.checkpoint.dir to a shared folder")
 
 
@@ -135,12 +141,13 @@ def materialize(df: DataFrame) -> DataFrame:
     storage, so a lost executor costs a re-read, not a recomputation.
     """
     spark = df.sparkSession
+    root = workspace_dir(spark)
     folder = checkpoint_dir(spark)
     if folder:
         sc = spark.sparkContext
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(folder)
         return df.checkpoint(eager=True)
-    path = f"{workspace_dir(spark)}/_materialized/{new_run_id()}"
+    path = f"{root}/_materialized/{new_run_id()}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
