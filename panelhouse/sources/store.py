@@ -81,7 +81,9 @@ class Run:
         writer_df = df.coalesce(1) if single_file else df
         writer = writer_df.write.mode("errorifexists")
         if fmt == "csv":
-            writer = writer.option("header", True)
+            # Text is kept exactly: no trimming of leading or trailing blanks.
+            writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
+                      .option("ignoreTrailingWhiteSpace", False))
         writer.format(fmt).save(out)
         self.written[table] = (out, fmt)
         return out
