@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 
 import duckdb
@@ -68,3 +70,11 @@ def same_rows_as_sql(df, con: duckdb.DuckDBPyConnection, sql: str) -> tuple[bool
     only_sql = con.sql(f"SELECT count(*) FROM ({b} EXCEPT ALL {a})").fetchall()[0][0]
     ok = only_spark == 0 and only_sql == 0
     return ok, f"{spark_table.num_rows} vs {ref.num_rows} rows; {only_spark} only in Spark, {only_sql} only in SQL"
+
+
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df``, as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
