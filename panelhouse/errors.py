@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class LoadCheckError(RuntimeError):
@@ -15,8 +16,13 @@ class LoadCheckError(RuntimeError):
         super().__init__(f"check '{check}' failed{detail}")
 
 
-def fail_if_any(faults: DataFrame, check: str, sample_size: int = 5) -> None:
-    """Raise ``LoadCheckError`` if ``faults`` has a row; only a few rows reach the driver."""
-    sample = faults.limit(sample_size).collect()
-    if sample:
-        raise LoadCheckError(check, [tuple(r) for r in sample])
+def fail_if_any(faults: DataFrame, check: str) -> None:
+    """Raise ``LoadCheckError`` if ``faults`` has a row.
+
+    One aggregate job: a passing check must read every row anyway, so counting in
+    parallel beats a limit that rescans growing slices. Only the count and one sample
+    row reach the driver.
+    """
+    row = faults.agg(F.count(F.lit(1)).alias("n"), F.first(F.struct(*faults.columns)).alias("sample")).first()
+    if row["n"]:
+        raise LoadCheckError(check, [f"{row['n']} rows", tuple(row["sample"])])

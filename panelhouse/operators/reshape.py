@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelhouse.sources.tables import YEAR_COLUMNS
@@ -46,26 +46,69 @@ def year_members(year_master: DataFrame) -> DataFrame:
     return year_master.select("year").distinct()
 
 
-def build_grid(areas: DataFrame, indicators: DataFrame, years: DataFrame) -> DataFrame:
+def _spread(areas: DataFrame, partitions: int | None) -> DataFrame:
+    """Areas hash-spread over a fixed number of partitions, so that the cells each area
+    emits are produced by many tasks (adaptive execution does not merge these)."""
+    n = partitions or int(areas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return areas.repartition(n, "area_code", "area_name")
+
+
+def build_grid(areas: DataFrame, indicators: DataFrame, years: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every area × indicator × year combination.
 
-    The indicator and year members come from fixed-size masters, so their product is a
-    small table (about a thousand rows) that is broadcast once; each area partition then
-    emits its own cells. The work is linear in the number of areas and needs no shuffle.
+    The indicator × year cells are a fixed-size table, broadcast once; each area
+    partition emits its own cells. The work is linear in the number of areas and the
+    grid itself is never shuffled.
     """
     cells = indicators.crossJoin(F.broadcast(years))
-    return areas.crossJoin(F.broadcast(cells)).select(*GRID_COLUMNS)
+    return _spread(areas, partitions).crossJoin(F.broadcast(cells)).select(*GRID_COLUMNS)
+
+
+def grid_cells(indicators: DataFrame, years: DataFrame) -> DataFrame:
+    """Indicator × year cells with a dense ``cell_idx``. Both members come from
+    fixed-size masters, so this table has about a thousand rows and is numbered in one
+    task."""
+    cells = indicators.crossJoin(F.broadcast(years))
+    order = Window.orderBy(*[F.col(c).asc_nulls_first() for c in ("indicator_code", "indicator_name", "unit", "year")])
+    return cells.withColumn("cell_idx", (F.row_number().over(order) - 1).cast("int"))
 
 
-def densify(grid: DataFrame, observations: DataFrame) -> DataFrame:
-    """Grid left-joined to observations on exact (area_name, indicator_code, year).
+def densify(areas: DataFrame, indicators: DataFrame, years: DataFrame, observations: DataFrame,
+            partitions: int | None = None) -> DataFrame:
+    """The grid left-joined to observations on exact (area_name, indicator_code, year),
+    without building or shuffling the grid.
 
-    Each matching observation gives one row with its ``raw``; a cell with no observation
-    gives one row with null ``raw``. The observations are the hash-build side of a
-    shuffled hash join, so the much larger grid is streamed through it without a sort.
+    Cells with observations come from joining the observations to the grid's members:
+    one row per (cell, observation) with its ``raw``. Every other cell gives one row
+    with null ``raw``: per area name, the observed cell numbers form a set bounded by
+    the fixed indicator × year table, and each area emits the numbers missing from it in
+    place (a hash-based ``array_except`` on integers). Only the observations and the
+    small per-area sets are shuffled.
     """
-    obs = observations.select(*GRID_KEYS, "raw").hint("shuffle_hash")
-    return grid.join(obs, list(GRID_KEYS), "left").select(*GRID_COLUMNS, "raw")
+    cells = grid_cells(indicators, years)
+    observed_rows = (
+        observations.select(*GRID_KEYS, "raw")
+        .join(areas, "area_name")
+        .join(F.broadcast(cells.drop("cell_idx")), ["indicator_code", "year"])
+        .select(*GRID_COLUMNS, "raw")
+    )
+    observed_sets = (
+        observations.select(*GRID_KEYS).where(F.col("area_name").isNotNull()).distinct()
+        .join(F.broadcast(cells.select("indicator_code", "year", "cell_idx")), ["indicator_code", "year"])
+        .groupBy("area_name").agg(F.collect_set("cell_idx").alias("_seen"))
+    )
+    # One row holding every cell number: a scalar attached to each area.
+    every_cell = cells.agg(F.collect_list("cell_idx").alias("_all"))
+    missing = (
+        _spread(areas.join(observed_sets, "area_name", "left"), partitions)
+        .crossJoin(F.broadcast(every_cell))
+        .select("area_code", "area_name",
+                F.explode(F.when(F.col("_seen").isNull(), F.col("_all"))
+                          .otherwise(F.array_except("_all", "_seen"))).alias("cell_idx"))
+        .join(F.broadcast(cells), "cell_idx")
+        .select(*GRID_COLUMNS, F.lit(None).cast("string").alias("raw"))
+    )
+    return observed_rows.unionByName(missing)
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

@@ -75,9 +75,8 @@ def build_grid_job(spark: SparkSession, root: str) -> DataFrame:
 def densify_job(spark: SparkSession, root: str) -> DataFrame:
     """Every grid cell next to the raw cells observed for it (null when none)."""
     m = load_masters(spark, root)
-    grid = reshape.build_grid(reshape.area_members(m.area), reshape.indicator_members(m.indicator),
-                              reshape.year_members(m.year))
-    return reshape.densify(grid, selected_observations(spark, root)[1])
+    return reshape.densify(reshape.area_members(m.area), reshape.indicator_members(m.indicator),
+                           reshape.year_members(m.year), selected_observations(spark, root)[1])
 
 
 def check_domains_job(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelhouse.errors import fail_if_any
+from panelhouse.errors import LoadCheckError, fail_if_any
 from panelhouse.functions.values import cell_fault, is_rankable, parse_value
 from panelhouse.operators import quality
 from panelhouse.operators.reshape import (
@@ -32,7 +32,7 @@ from panelhouse.operators.reshape import (
 )
 from panelhouse.sources.files import selected_wide_rows
 from panelhouse.sources.masters import Masters, load_masters
-from panelhouse.sources.tables import read_table
+from panelhouse.sources.tables import YEAR_COLUMNS, read_table
 
 DENSE_COLUMNS = (*GRID_COLUMNS, "value")
 
@@ -74,6 +74,40 @@ def matched_observations(observations: DataFrame, areas: DataFrame, indicators:
     )
 
 
+def validate_selected_rows(wide: DataFrame, areas: DataFrame, indicators: DataFrame, years: DataFrame) -> None:
+    """Fail if a selected sheet value is outside its master or a cell that reaches the
+    dense table cannot be read under its grid row's unit.
+
+    One pass over the selected rows: each row is flagged against the area names (left to
+    adaptive execution) and the fixed-size indicator set (broadcast, one row per unit of
+    a code), and the six cells are checked in place. Only a few offending rows reach the
+    driver.
+    """
+    sheet_years = [c.removeprefix("year_") for c in YEAR_COLUMNS]
+    missing_years = years.where(F.col("year").isin(sheet_years)).select("year").distinct()
+    if missing_years.count() < len(sheet_years) and not wide.isEmpty():
+        raise LoadCheckError("selected_sheet_value_not_in_master", ["a sheet year is not in the year master"])
+    names = areas.select(F.col("area_name").alias("province")).where(F.col("province").isNotNull()).distinct()
+    units = indicators.select(F.col("indicator_code").alias("indicator_id"), "unit").distinct()
+    flagged = (wide.join(names.withColumn("_known_area", F.lit(True)), "province", "left")
+               .join(F.broadcast(units.withColumn("_known_code", F.lit(True))), "indicator_id", "left"))
+    known = F.col("_known_area").isNotNull() & F.col("_known_code").isNotNull()
+    cell_faults = [F.when(known, cell_fault(c, "unit")) for c in YEAR_COLUMNS]
+    fault = (F.when(F.col("_known_area").isNull(), F.lit("province_not_in_master"))
+             .when(F.col("_known_code").isNull(), F.lit("indicator_not_in_master"))
+             .otherwise(F.coalesce(*cell_faults)))
+    faults = flagged.select("file_id", "province", "indicator_id", "unit", fault.alias("fault")).where(
+        F.col("fault").isNotNull())
+    found = faults.agg(
+        F.count(F.when(F.col("fault").endswith("_in_master"), 1)).alias("names"),
+        F.count(F.lit(1)).alias("all"),
+        F.first(F.struct(*faults.columns)).alias("sample"),
+    ).first()
+    if found["all"]:
+        check = "selected_sheet_value_not_in_master" if found["names"] else "unreadable_cell"
+        raise LoadCheckError(check, [f"{found['all']} rows", tuple(found["sample"])])
+
+
 def prepare(spark: SparkSession, root: str, validate: bool = True) -> Prepared:
     """Read, check and shape the observations under ``root``; see the module docstring."""
     wide, observations = selected_observations(spark, root)
@@ -82,15 +116,11 @@ def prepare(spark: SparkSession, root: str, validate: bool = True) -> Prepared:
     indicators = indicator_members(masters.indicator)
     years = year_members(masters.year)
     if validate:
-        fail_if_any(quality.check_domains(wide, masters.area, masters.indicator, masters.year),
-                    "selected_sheet_value_not_in_master")
+        validate_selected_rows(wide, areas, indicators, years)
     matched = matched_observations(observations, areas, indicators, years)
-    if validate:
-        fail_if_any(matched.where(F.col("fault").isNotNull())
-                    .select("file_id", "area_name", "indicator_code", "year", "raw", "unit", "fault"),
-                    "unreadable_cell")
     grid = build_grid(areas, indicators, years)
-    dense = densify(grid, observations).select(*GRID_COLUMNS, parse_value("raw", "unit").alias("value"))
+    dense = densify(areas, indicators, years, observations).select(
+        *GRID_COLUMNS, parse_value("raw", "unit").alias("value"))
     return Prepared(wide, observations, masters, grid, matched, dense)
 
 

@@ -136,20 +136,13 @@ class TableStore:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut ``df``'s lineage so that later reads see exactly the same rows.
+    """Cut ``df``'s lineage so that every later read sees exactly the same rows.
 
-    Uses a reliable checkpoint when the session names ``spark.checkpoint.dir``; otherwise
-    writes a table under the warehouse folder and reads it back. Both live on shared
-    storage, so a lost executor costs a re-read, not a recomputation.
+    Writes ``df`` once as a Parquet table in the session's shared folder (see
+    ``workspace_dir``) and reads it back: one computation, and a lost executor costs a
+    re-read rather than a recomputation that could differ.
     """
     spark = df.sparkSession
-    root = workspace_dir(spark)
-    folder = checkpoint_dir(spark)
-    if folder:
-        sc = spark.sparkContext
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
-    path = f"{root}/_materialized/{new_run_id()}"
+    path = f"{workspace_dir(spark)}/_materialized/{new_run_id()}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

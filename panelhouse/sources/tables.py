@@ -69,6 +69,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the sheets; their scans are spread over the cores when the files
+# give fewer splits than that (one large row group is read by a single task).
+SPREAD_TABLES = frozenset({"sheet_rows"})
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """``df`` round-robin spread over the session's default parallelism if its scan yields
+    fewer partitions; unchanged otherwise, as for any input split into many files."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read input table ``name`` under ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spread_small_input(df) if name in SPREAD_TABLES else df

@@ -1,5 +1,5 @@
 """Plan shape: the jobs run on built-in expressions, prune columns at the scan and
-build the grid and dense table without shuffling the grid twice."""
+build the dense table without shuffling the grid."""
 
 from helpers import plan_text
 from panelhouse.plans import scoring
@@ -11,8 +11,8 @@ PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapG
 def test_dense_plan(spark, small_tables):
     plan = plan_text(prepare(spark, small_tables).dense)
     assert not any(op in plan for op in PYTHON_OPERATORS)
-    assert "BroadcastNestedLoopJoin" in plan  # the grid: areas against the fixed indicator × year set
-    assert "ShuffledHashJoin" in plan  # observations are the hash-build side of densify
+    assert "Generate" in plan  # empty cells are emitted per area, in place
+    assert "SortMergeJoin" not in plan
     sheet_scan = [line for line in plan.splitlines() if "ReadSchema" in line and "year_2018" in line]
     assert sheet_scan and all("keterangan" not in line and "id_province" not in line for line in sheet_scan)
 
