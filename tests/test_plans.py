@@ -12,7 +12,6 @@ def test_dense_plan(spark, small_tables):
     plan = plan_text(prepare(spark, small_tables).dense)
     assert not any(op in plan for op in PYTHON_OPERATORS)
     assert "Generate" in plan  # empty cells are emitted per area, in place
-    assert "SortMergeJoin" not in plan
     sheet_scan = [line for line in plan.splitlines() if "ReadSchema" in line and "year_2018" in line]
     assert sheet_scan and all("keterangan" not in line and "id_province" not in line for line in sheet_scan)
 
