@@ -28,7 +28,7 @@ from panelhouse.sources.store import materialize
 # Grade cut-offs as quantiles: A above the 0.7 quantile, B above 0.55, C above 0.4.
 GRADE_QUANTILES = (("threshold_grade_a", 0.7), ("threshold_grade_b", 0.55), ("threshold_grade_c", 0.4))
 # Groups at most this large are handled exactly by the approximate operators.
-EXACT_GROUP_LIMIT = 10_000
+EXACT_GROUP_LIMIT = 50_000
 
 
 def _keyed(df: DataFrame, cols: Sequence[str], tag: str) -> tuple[DataFrame, list[str]]:
@@ -212,7 +212,7 @@ def approx_percent_positions(
     population: DataFrame,
     group_cols: Sequence[str],
     value_col: str = "value",
-    steps: int = 200,
+    steps: int = 100,
     accuracy: int = 10_000,
     exact_limit: int = EXACT_GROUP_LIMIT,
 ) -> DataFrame:

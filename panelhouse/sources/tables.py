@@ -69,21 +69,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Tables that grow with the sheets; their scans are spread over the cores when the files
-# give fewer splits than that (one large row group is read by a single task).
-SPREAD_TABLES = frozenset({"sheet_rows"})
+# Tables that grow with the sheets, with the columns their rows are spread by when the
+# files give fewer splits than there are cores (one large row group is read by a single
+# task).
+SPREAD_TABLES = {"sheet_rows": ("file_id", "province", "indicator_id")}
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """``df`` round-robin spread over the session's default parallelism if its scan yields
-    fewer partitions; unchanged otherwise, as for any input split into many files."""
+def spread_small_input(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """``df`` hash-spread on ``keys`` over the session's default parallelism if its scan
+    yields fewer partitions; unchanged otherwise, as for any input split into many files.
+    A hash spread needs no sort (a round-robin one does) and still lets the scan read
+    only the columns a plan uses."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores)
+    return df.repartition(cores, *keys)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read input table ``name`` under ``root`` with its declared schema."""
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-    return spread_small_input(df) if name in SPREAD_TABLES else df
+    return spread_small_input(df, SPREAD_TABLES[name]) if name in SPREAD_TABLES else df
