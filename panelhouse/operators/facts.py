@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelhouse.functions.values import grade, is_rankable
+from panelhouse.functions.values import grade
 from panelhouse.operators.reshape import keep_last
 
 THRESHOLD_COLUMNS = ("threshold_grade_a", "threshold_grade_b", "threshold_grade_c")
@@ -59,26 +59,13 @@ def graded_fact(resolved: DataFrame, thresholds: DataFrame) -> DataFrame:
     )
 
 
-def fact_order(df: DataFrame) -> list:
+def fact_order() -> list:
     """Fact order: value ascending with nulls last, then indicator id. The remaining ids
     only break ties, so a range partition can split a run of equal keys."""
     return [F.col("value").asc_nulls_last(), F.col("dim_indicator_id").asc(),
             F.col("dim_location_id").asc(), F.col("dim_year_id").asc()]
 
 
-def grade_distribution(graded: DataFrame) -> DataFrame:
-    """(indicator_code, year, grade, n) over rows with a grade."""
-    return (graded.where(F.col("grade").isNotNull())
-            .groupBy("indicator_code", "year", "grade").agg(F.count(F.lit(1)).alias("n")))
-
-
-def grade_shift(population: DataFrame, hand: DataFrame, computed: DataFrame) -> DataFrame:
-    """(indicator_code, hand_grade, computed_grade, n) over rankable rows."""
-    rows = population.where(is_rankable("value", "area_code"))
-    graded = with_grade(with_grade(rows, hand, "hand_grade"), computed, "computed_grade")
-    return graded.groupBy("indicator_code", "hand_grade", "computed_grade").agg(F.count(F.lit(1)).alias("n"))
-
-
 def graded_fact_report(fact: DataFrame, dim_year: DataFrame, dim_location: DataFrame,
                        dim_indicator: DataFrame) -> DataFrame:
     """The graded fact joined by id to its dimensions, with readable columns."""

@@ -15,8 +15,6 @@ from panelhouse.functions.values import cell_fault, cell_is_missing
 from panelhouse.operators.reshape import unpivot_years
 from panelhouse.sources.tables import YEAR_COLUMNS
 
-DOMAIN_FIELDS = ("province", "indicator_id", "year")
-
 
 def check_domains(sheet_rows: DataFrame, area_master: DataFrame, indicator_master: DataFrame,
                   year_master: DataFrame) -> DataFrame:

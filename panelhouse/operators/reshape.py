@@ -73,25 +73,29 @@ def grid_cells(indicators: DataFrame, years: DataFrame) -> DataFrame:
     return cells.withColumn("cell_idx", (F.row_number().over(order) - 1).cast("int"))
 
 
-def densify(areas: DataFrame, indicators: DataFrame, years: DataFrame, observations: DataFrame,
-            partitions: int | None = None) -> DataFrame:
-    """The grid left-joined to observations on exact (area_name, indicator_code, year),
-    without building or shuffling the grid.
-
-    Cells with observations come from joining the observations to the grid's members:
-    one row per (cell, observation) with its ``raw``. Every other cell gives one row
-    with null ``raw``: per area name, the observed cell numbers form a set bounded by
-    the fixed indicator × year table, and each area emits the numbers missing from it in
-    place (a hash-based ``array_except`` on integers). Only the observations and the
-    small per-area sets are shuffled.
-    """
-    cells = grid_cells(indicators, years)
-    observed_rows = (
+def observed_cells(areas: DataFrame, indicators: DataFrame, years: DataFrame, observations: DataFrame) -> DataFrame:
+    """Grid rows that have observations: one row per (cell, observation) with its ``raw``,
+    from joining the observations to the grid's members (indicators and years are
+    fixed-size and broadcast; areas are left to adaptive execution)."""
+    cells = indicators.crossJoin(F.broadcast(years))
+    return (
         observations.select(*GRID_KEYS, "raw")
         .join(areas, "area_name")
-        .join(F.broadcast(cells.drop("cell_idx")), ["indicator_code", "year"])
+        .join(F.broadcast(cells), ["indicator_code", "year"])
         .select(*GRID_COLUMNS, "raw")
     )
+
+
+def missing_cells(areas: DataFrame, indicators: DataFrame, years: DataFrame, observations: DataFrame,
+                  partitions: int | None = None) -> DataFrame:
+    """Grid rows without any observation, built in place rather than by joining the grid.
+
+    Per area name, the observed cell numbers form a set bounded by the fixed indicator ×
+    year table; each area emits the numbers missing from it (a hash-based
+    ``array_except`` on integers) and looks their cells up in the broadcast cell table.
+    Only the observations' keys and the small per-area sets are shuffled.
+    """
+    cells = grid_cells(indicators, years)
     observed_sets = (
         observations.select(*GRID_KEYS).where(F.col("area_name").isNotNull()).distinct()
         .join(F.broadcast(cells.select("indicator_code", "year", "cell_idx")), ["indicator_code", "year"])
@@ -99,16 +103,25 @@ def densify(areas: DataFrame, indicators: DataFrame, years: DataFrame, observati
     )
     # One row holding every cell number: a scalar attached to each area.
     every_cell = cells.agg(F.collect_list("cell_idx").alias("_all"))
-    missing = (
+    return (
         _spread(areas.join(observed_sets, "area_name", "left"), partitions)
         .crossJoin(F.broadcast(every_cell))
         .select("area_code", "area_name",
                 F.explode(F.when(F.col("_seen").isNull(), F.col("_all"))
                           .otherwise(F.array_except("_all", "_seen"))).alias("cell_idx"))
         .join(F.broadcast(cells), "cell_idx")
-        .select(*GRID_COLUMNS, F.lit(None).cast("string").alias("raw"))
+        .select(*GRID_COLUMNS)
     )
-    return observed_rows.unionByName(missing)
+
+
+def densify(areas: DataFrame, indicators: DataFrame, years: DataFrame, observations: DataFrame,
+            partitions: int | None = None) -> DataFrame:
+    """The grid left-joined to observations on exact (area_name, indicator_code, year),
+    without building or shuffling the grid: observed cells with their ``raw`` and every
+    other cell once with a null ``raw``."""
+    missing = missing_cells(areas, indicators, years, observations, partitions)
+    return observed_cells(areas, indicators, years, observations).unionByName(
+        missing.withColumn("raw", F.lit(None).cast("string")))
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

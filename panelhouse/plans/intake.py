@@ -16,7 +16,6 @@ from panelhouse.plans.observations import (
     GRID_SQL,
     SELECTED_OBSERVATIONS_SQL,
     VALUE_SQL,
-    prepare,
     selected_observations,
     typed_observations,
 )
@@ -153,12 +152,6 @@ def unordered_thresholds_job(spark: SparkSession, root: str) -> DataFrame:
         "indicator_code", *THRESHOLD_COLUMNS)
 
 
-def validated_dense_job(spark: SparkSession, root: str) -> DataFrame:
-    """The dense table after every source check, without writing it."""
-    return prepare(spark, root).dense
-
-
-
 # Reference SQL (DuckDB dialect) for the jobs above, over views named like the input tables.
 
 SELECT_SOURCE_FILES_SQL = f"WITH {SELECTED_OBSERVATIONS_SQL} SELECT file_id, file_name, modified_at FROM selected"

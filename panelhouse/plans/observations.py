@@ -13,7 +13,7 @@ grid. Every statistic over values (ranks, quantiles, grade counts) starts from
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,30 +25,49 @@ from panelhouse.operators.reshape import (
     GRID_COLUMNS,
     area_members,
     build_grid,
-    densify,
     indicator_members,
+    missing_cells,
     unpivot_years,
     year_members,
 )
 from panelhouse.sources.files import selected_wide_rows
 from panelhouse.sources.masters import Masters, load_masters
+from panelhouse.sources.store import materialize
 from panelhouse.sources.tables import YEAR_COLUMNS, read_table
 
 DENSE_COLUMNS = (*GRID_COLUMNS, "value")
 
 
-class Prepared(NamedTuple):
+@dataclass
+class Prepared:
+    """The checked observations in the shapes the jobs use.
+
+    ``matched`` holds the dense rows that have an observation; ``missing`` the grid cells
+    without one (value null); ``dense`` is both. ``population`` (matched rows with a value
+    outside the national total) is written once on first use, as most scoring jobs read
+    it several times.
+    """
+
     wide: DataFrame
     observations: DataFrame
     masters: Masters
     grid: DataFrame
     matched: DataFrame
-    dense: DataFrame
+    missing: DataFrame
+    _population: DataFrame | None = field(default=None, repr=False)
+
+    @property
+    def dense(self) -> DataFrame:
+        return self.matched.select(*DENSE_COLUMNS).unionByName(
+            self.missing.select(*GRID_COLUMNS, F.lit(None).cast("double").alias("value")))
 
     @property
     def population(self) -> DataFrame:
         """Matched rows that are ranked and graded: a value, and not the national total."""
-        return self.matched.where(is_rankable("value", "area_code")).select(*DENSE_COLUMNS)
+        if self._population is None:
+            self._population = materialize(
+                self.matched.where(is_rankable("value", "area_code")).select(*DENSE_COLUMNS))
+        return self._population
 
 
 def selected_observations(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -119,9 +138,8 @@ def prepare(spark: SparkSession, root: str, validate: bool = True) -> Prepared:
         validate_selected_rows(wide, areas, indicators, years)
     matched = matched_observations(observations, areas, indicators, years)
     grid = build_grid(areas, indicators, years)
-    dense = densify(areas, indicators, years, observations).select(
-        *GRID_COLUMNS, parse_value("raw", "unit").alias("value"))
-    return Prepared(wide, observations, masters, grid, matched, dense)
+    missing = missing_cells(areas, indicators, years, observations)
+    return Prepared(wide, observations, masters, grid, matched, missing)
 
 
 def typed_observations(spark: SparkSession, root: str, validate: bool = True) -> DataFrame:

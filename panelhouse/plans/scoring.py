@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelhouse.functions.values import is_rankable
 from panelhouse.operators import ranking
 from panelhouse.operators.facts import THRESHOLD_COLUMNS, rounded_thresholds, thresholds_in_use, with_grade
-from panelhouse.operators.reshape import area_members, indicator_members, year_members
+from panelhouse.operators.reshape import GRID_COLUMNS, area_members, indicator_members, year_members
 from panelhouse.plans.observations import (
     DENSE_COLUMNS,
     DENSE_SQL,
@@ -44,8 +44,13 @@ def percent_positions(prep: Prepared, ranked: DataFrame | None = None) -> DataFr
 
 
 def graded_dense(prep: Prepared, thresholds: DataFrame) -> DataFrame:
-    """Dense rows with a letter grade from ``thresholds`` (one row per indicator)."""
-    return with_grade(prep.dense, thresholds)
+    """Dense rows with a letter grade from ``thresholds`` (one row per indicator). Cells
+    without an observation have no value and so no grade; only observed rows meet the
+    thresholds."""
+    observed = with_grade(prep.matched.select(*DENSE_COLUMNS), thresholds)
+    empty = prep.missing.select(*GRID_COLUMNS, F.lit(None).cast("double").alias("value"),
+                                F.lit(None).cast("string").alias("grade"))
+    return observed.unionByName(empty)
 
 
 def dense_with_group_stats(prep: Prepared) -> DataFrame:
@@ -59,17 +64,17 @@ def dense_with_group_stats(prep: Prepared) -> DataFrame:
     thresholds = computed_thresholds(prep, ranked)
     positioned = percent_positions(prep, ranked).select(*DENSE_COLUMNS, "q_position")
     with_stats = positioned.join(F.broadcast(thresholds), "indicator_code", "left")
-    others = prep.dense.where(~is_rankable("value", "area_code")).select(
-        *DENSE_COLUMNS, F.lit(None).cast("double").alias("q_position"),
-        *[F.lit(None).cast("double").alias(c) for c in THRESHOLD_COLUMNS])
+    nulls = [F.lit(None).cast("double").alias(c) for c in ("q_position", *THRESHOLD_COLUMNS)]
+    others = prep.matched.where(~is_rankable("value", "area_code")).select(*DENSE_COLUMNS, *nulls).unionByName(
+        prep.missing.select(*GRID_COLUMNS, F.lit(None).cast("double").alias("value"), *nulls))
     cols = [*DENSE_COLUMNS, "q_position", *THRESHOLD_COLUMNS]
     return with_stats.select(*cols).unionByName(others.select(*cols))
 
 
-def ranked_fact_source(prep: Prepared) -> DataFrame:
+def ranked_fact_source(prep: Prepared, ranked: DataFrame | None = None) -> DataFrame:
     """Dense rows with a value and their q_position: rankable rows from the population,
     national-total rows with a null position. Built without the grid."""
-    positioned = percent_positions(prep).select(*DENSE_COLUMNS, "q_position")
+    positioned = percent_positions(prep, ranked).select(*DENSE_COLUMNS, "q_position")
     national = prep.matched.where(F.col("value").isNotNull() & ~is_rankable("value", "area_code")).select(
         *DENSE_COLUMNS, F.lit(None).cast("double").alias("q_position"))
     return positioned.unionByName(national)

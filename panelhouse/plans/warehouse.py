@@ -129,7 +129,7 @@ def load_graded(spark: SparkSession, root: str, store: TableStore, computed: boo
                                       written["dim_indicator"])
     fact = graded_fact(resolved, thresholds)
     fact_name = "fact_graded_computed" if computed else "fact_it_ecosystem"
-    run.write(fact_name, fact.orderBy(*fact_order(fact)))
+    run.write(fact_name, fact.orderBy(*fact_order()))
     run.publish()
     return GradedLoad(run, prep, staging, written, upserted, run.read(fact_name))
 
@@ -155,11 +155,7 @@ def load_ranked(spark: SparkSession, root: str, store: TableStore) -> RankedLoad
     stored = stored_dimensions(spark, root)
     ranked = scoring.ranked_population(prep)
     thresholds = scoring.computed_thresholds(prep, ranked)
-    positioned = scoring.percent_positions(prep, ranked).select(*DENSE_COLUMNS, "q_position")
-    national = prep.matched.where(
-        F.col("value").isNotNull() & F.col("area_code").eqNullSafe("00")
-    ).select(*DENSE_COLUMNS, F.lit(None).cast("double").alias("q_position"))
-    fact_source = positioned.unionByName(national)
+    fact_source = scoring.ranked_fact_source(prep, ranked)
 
     run = store.new_run()
     written = write_dimensions(run, upsert_dimensions(stored, sources))
@@ -185,7 +181,7 @@ def sorted_graded_fact_job(spark: SparkSession, root: str) -> DataFrame:
     """The dense graded fact in its published order: value ascending with nulls last, then
     indicator id."""
     fact = load_graded(spark, root, store_for(spark)).fact
-    return fact.orderBy(*fact_order(fact)).select(*GRADED_FACT_COLUMNS)
+    return fact.orderBy(*fact_order()).select(*GRADED_FACT_COLUMNS)
 
 
 def grade_by_computed_thresholds_job(spark: SparkSession, root: str) -> DataFrame:

@@ -58,13 +58,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "wh_dim_year": _schema(("id", L), ("year", S), ("note", S)),
 }
 
-# Tables whose size is fixed by the sheet design (years, indicators and their stored
-# dimensions). Only these are broadcast by name; tables that grow with the number of
-# areas are left to adaptive execution, which broadcasts them only when their measured
-# size is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
-FIXED_SIZE_TABLES = frozenset({"year_master", "indicator_master", "wh_dim_year", "wh_dim_indicator"})
-
-
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
