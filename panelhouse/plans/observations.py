@@ -13,7 +13,7 @@ grid. Every statistic over values (ranks, quantiles, grade counts) starts from
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,21 +32,15 @@ from panelhouse.operators.reshape import (
 )
 from panelhouse.sources.files import selected_wide_rows
 from panelhouse.sources.masters import Masters, load_masters
-from panelhouse.sources.store import materialize
 from panelhouse.sources.tables import YEAR_COLUMNS, read_table
 
 DENSE_COLUMNS = (*GRID_COLUMNS, "value")
 
 
-@dataclass
-class Prepared:
-    """The checked observations in the shapes the jobs use.
-
-    ``matched`` holds the dense rows that have an observation; ``missing`` the grid cells
-    without one (value null); ``dense`` is both. ``population`` (matched rows with a value
-    outside the national total) is written once on first use, as most scoring jobs read
-    it several times.
-    """
+class Prepared(NamedTuple):
+    """The checked observations in the shapes the jobs use: ``matched`` holds the dense
+    rows that have an observation, ``missing`` the grid cells without one (value null),
+    and ``dense`` is both."""
 
     wide: DataFrame
     observations: DataFrame
@@ -54,7 +48,6 @@ class Prepared:
     grid: DataFrame
     matched: DataFrame
     missing: DataFrame
-    _population: DataFrame | None = field(default=None, repr=False)
 
     @property
     def dense(self) -> DataFrame:
@@ -64,10 +57,7 @@ class Prepared:
     @property
     def population(self) -> DataFrame:
         """Matched rows that are ranked and graded: a value, and not the national total."""
-        if self._population is None:
-            self._population = materialize(
-                self.matched.where(is_rankable("value", "area_code")).select(*DENSE_COLUMNS))
-        return self._population
+        return self.matched.where(is_rankable("value", "area_code")).select(*DENSE_COLUMNS)
 
 
 def selected_observations(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
