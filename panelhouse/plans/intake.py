@@ -56,7 +56,7 @@ def normalize_area_code_job(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_year_job(spark: SparkSession, root: str) -> DataFrame:
     """Each year master row with its canonical year; fails on a null or text year."""
-    return load_masters(spark, root).year.select("row_no", "year_raw", "year")
+    return load_masters(spark, root, check=("year",)).year.select("row_no", "year_raw", "year")
 
 
 def load_masters_job(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +80,7 @@ def densify_job(spark: SparkSession, root: str) -> DataFrame:
 
 def check_domains_job(spark: SparkSession, root: str) -> DataFrame:
     """Sheet values of every listed file that are not in their master."""
-    m = load_masters(spark, root)
+    m = load_masters(spark, root, check=("year",))
     return quality.check_domains(read_table(spark, root, "sheet_rows"), m.area, m.indicator, m.year)
 
 

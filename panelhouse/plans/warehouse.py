@@ -53,6 +53,12 @@ THRESHOLDS_CSV_SCHEMA = T.StructType(
 )
 
 
+def _keys_used(names: tuple[str, ...]) -> tuple[str, ...]:
+    """Masters whose repaired keys the given dimension upserts read."""
+    used = {"dim_year": "year", "dim_location": "area"}
+    return tuple(used[n] for n in names if n in used)
+
+
 def store_for(spark: SparkSession) -> TableStore:
     return TableStore(spark, workspace_dir(spark))
 
@@ -272,7 +278,7 @@ def prepare_observations_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh(spark: SparkSession, root: str, names: tuple[str, ...]) -> tuple[dict, dict]:
-    masters = load_masters(spark, root)
+    masters = load_masters(spark, root, check=_keys_used(names))
     sources = dimension_sources(masters, check="dim_location" in names)
     stored = stored_dimensions(spark, root)
     upserted = upsert_dimensions(stored, sources, names)

@@ -33,12 +33,16 @@ def repair_year_master(year_master: DataFrame, check: bool = True) -> DataFrame:
     return year_master.withColumnRenamed("year", "year_raw").withColumn("year", normalize_year("year_raw"))
 
 
-def load_masters(spark: SparkSession, root: str, check: bool = True) -> Masters:
-    """Read the area, income, year and indicator masters under ``root`` with keys repaired."""
+def load_masters(spark: SparkSession, root: str, check: tuple[str, ...] = ("area", "year")) -> Masters:
+    """Read the area, income, year and indicator masters under ``root`` with keys repaired.
+
+    ``check`` names the masters whose keys the caller uses: their null or text keys fail
+    the job. A job that never reads area codes (or years) is not stopped by a bad one.
+    """
     return Masters(
-        area=repair_area_master(read_table(spark, root, "area_master"), check),
+        area=repair_area_master(read_table(spark, root, "area_master"), "area" in check),
         income=read_table(spark, root, "income_master"),
-        year=repair_year_master(read_table(spark, root, "year_master"), check),
+        year=repair_year_master(read_table(spark, root, "year_master"), "year" in check),
         indicator=read_table(spark, root, "indicator_master"),
     )
 
