@@ -27,7 +27,7 @@ from panelhouse.sources.store import materialize
 
 # Grade cut-offs as quantiles: A above the 0.7 quantile, B above 0.55, C above 0.4.
 GRADE_QUANTILES = (("threshold_grade_a", 0.7), ("threshold_grade_b", 0.55), ("threshold_grade_c", 0.4))
-# Groups at most this large are handled exactly by the approximate operators.
+# Groups at most this large get exact quantiles from the approximate quantile operator.
 EXACT_GROUP_LIMIT = 50_000
 
 
@@ -214,30 +214,24 @@ def approx_percent_positions(
     value_col: str = "value",
     steps: int = 100,
     accuracy: int = 10_000,
-    exact_limit: int = EXACT_GROUP_LIMIT,
 ) -> DataFrame:
-    """Each population row with an approximate ``q_position``.
-
-    Groups of at most ``exact_limit`` rows are ranked exactly (a bounded window). For a
-    larger group, a sketch gives its value at ``steps + 1`` evenly spaced fractions; a row
-    whose value lies in (bound_i, bound_i+1] has i/steps to (i+1)/steps of its group below
-    it, and the midpoint is used. The error is at most about 50/steps + 100/accuracy
-    points on the 0–100 scale.
+    """Each population row with an approximate ``q_position``, null in a group of one.
+
+    One aggregate gives each group's size and its values at ``steps + 1`` evenly spaced
+    fractions (a mergeable ``percentile_approx`` sketch, exact for groups under
+    ``accuracy`` rows). A row whose value lies in (bound_i, bound_i+1] has between i/steps
+    and (i+1)/steps of its group below it; the midpoint is used, scaled to the 0–100
+    position. The error is at most about (50/steps + 100/accuracy)·n/(n − 1) points, and
+    rows at the group's minimum get exactly 0. The bounds table (steps + 2 rows per
+    group) is broadcast and each row probes its group's intervals, so the rows are read
+    once more and never shuffled.
     """
     groups = list(group_cols)
-    tagged = _tag_group_sizes(population, groups, exact_limit)
     v = F.col(value_col)
-    out_cols = [*population.columns, "q_position"]
-
-    small = tagged.where(F.col("_exact"))
-    rank = F.rank().over(Window.partitionBy(*groups).orderBy(v))
-    exact_part = small.withColumn("q_position", position_from_rank(rank, F.col("group_size"))).select(*out_cols)
-
-    large = tagged.where(~F.col("_exact"))
     fractions = [i / steps for i in range(steps + 1)]
-    bounds = large.groupBy(*groups).agg(
+    bounds = population.groupBy(*groups).agg(
         F.percentile_approx(v, fractions, accuracy).alias("_bounds"),
-        F.first("group_size").alias("_n"),
+        F.count(F.lit(1)).alias("_n"),
     )
     spans = bounds.select(*groups, "_n", F.posexplode("_bounds").alias("_i", "_lo")).withColumn(
         "_hi", F.lead("_lo").over(Window.partitionBy(*groups).orderBy("_i"))
@@ -251,10 +245,10 @@ def approx_percent_positions(
     intervals = spans.where(F.col("_hi") > F.col("_lo")).unionByName(floor_spans).unionByName(top_spans)
     intervals, iv_keys = _keyed(intervals, groups, "iv")
     inside = (_null_safe_on(groups, iv_keys)
-              & (F.col("_lo").isNull() | (F.col(value_col) > F.col("_lo")))
-              & (F.col("_hi").isNull() | (F.col(value_col) <= F.col("_hi"))))
+              & (F.col("_lo").isNull() | (v > F.col("_lo")))
+              & (F.col("_hi").isNull() | (v <= F.col("_hi"))))
     below_share = F.when(F.col("_i") < 0, F.lit(0.0)).otherwise((F.col("_i") + 0.5) / steps)
     n = F.col("_n").cast("double")
-    est = F.least(F.greatest(below_share * n / (n - 1) * 100.0, F.lit(0.0)), F.lit(100.0))
-    approx_part = large.join(F.broadcast(intervals), inside).select(*population.columns, est.alias("q_position"))
-    return exact_part.unionByName(approx_part)
+    est = F.when(F.col("_n") > 1, F.least(F.greatest(below_share * n / (n - 1) * 100.0, F.lit(0.0)), F.lit(100.0)))
+    # One row per group and interval: the operator is meant for a modest number of groups.
+    return population.join(F.broadcast(intervals), inside).select(*population.columns, est.alias("q_position"))

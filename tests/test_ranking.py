@@ -88,7 +88,7 @@ def test_approx_positions_within_one_point_for_large_groups(spark):
     rng = random.Random(3)
     values = [float(rng.randint(0, 5000)) for _ in range(30000)] + [17.0] * 10000
     df = spark.createDataFrame([("big", v) for v in values], "g string, value double")
-    got = ranking.approx_percent_positions(df, ["g"], "value", exact_limit=1000).collect()
+    got = ranking.approx_percent_positions(df, ["g"], "value", accuracy=1000).collect()
     assert len(got) == len(values)
     s = sorted(values)
     n = len(values)
@@ -96,3 +96,15 @@ def test_approx_positions_within_one_point_for_large_groups(spark):
         rank = bisect.bisect_left(s, r["value"]) + 1
         exact = (rank - 1) / (n - 1) * 100
         assert abs(r["q_position"] - exact) <= 1.0
+
+
+def test_approx_positions_within_one_point_for_small_groups(spark, population):
+    got = ranking.approx_percent_positions(population, ["g"], "value").collect()
+    assert len(got) == sum(len(v) for v in GROUPS.values())
+    for r in got:
+        values = GROUPS[r["g"]]
+        if len(values) == 1:
+            assert r["q_position"] is None
+            continue
+        exact = (_brute_rank(values, r["value"]) - 1) / (len(values) - 1) * 100
+        assert abs(r["q_position"] - exact) <= 1.0
