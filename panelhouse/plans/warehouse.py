@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelhouse.errors import fail_if_any
+from panelhouse.functions.values import key_is_numeric
 from panelhouse.operators import dimensions as dims
 from panelhouse.operators import quality
 from panelhouse.operators.facts import (
@@ -63,11 +64,17 @@ def store_for(spark: SparkSession) -> TableStore:
     return TableStore(spark, workspace_dir(spark))
 
 
-def stored_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The stored dimensions under ``root`` with canonical keys."""
+def stored_dimensions(spark: SparkSession, root: str,
+                      names: tuple[str, ...] = ("dim_year", "dim_location", "dim_indicator")) -> dict[str, DataFrame]:
+    """The stored dimensions under ``root`` with canonical keys. A stored year or area
+    code that is null or not a number fails, as it would in a master."""
     out = {}
     for spec in dims.DIMENSIONS:
-        out[spec.name] = dims.normalize_stored(read_table(spark, root, STORED_TABLES[spec.name]), spec)
+        stored = read_table(spark, root, STORED_TABLES[spec.name])
+        if spec.name in names and spec.name in ("dim_year", "dim_location"):
+            fail_if_any(stored.where(~key_is_numeric(spec.key)).select("id", spec.key),
+                        f"stored_{spec.key}_not_numeric")
+        out[spec.name] = dims.normalize_stored(stored, spec)
     return out
 
 
@@ -280,7 +287,7 @@ def prepare_observations_job(spark: SparkSession, root: str) -> DataFrame:
 def refresh(spark: SparkSession, root: str, names: tuple[str, ...]) -> tuple[dict, dict]:
     masters = load_masters(spark, root, check=_keys_used(names))
     sources = dimension_sources(masters, check="dim_location" in names)
-    stored = stored_dimensions(spark, root)
+    stored = stored_dimensions(spark, root, names)
     upserted = upsert_dimensions(stored, sources, names)
     run = store_for(spark).new_run()
     written = write_dimensions(run, upserted)

@@ -91,3 +91,13 @@ def test_duplicate_grid_key_stops_ranked_load(spark, scratch, tmp_path):
         warehouse.load_ranked(spark, tables, store)
     assert err.value.check in {"grid_key_not_unique", "unreadable_cell"}
     assert store.current_path("fact_digital_equity") is None
+
+
+def test_text_stored_year_fails(spark, scratch, tmp_path):
+    def change(rows):
+        rows["wh_dim_year"] = [(1, "twenty", "made-up stored row")]
+
+    tables = write_tables(spark, str(tmp_path), _with(change))
+    with pytest.raises(LoadCheckError) as err:
+        warehouse.upsert_dim_year_job(spark, tables)
+    assert err.value.check == "stored_year_not_numeric"
