@@ -41,7 +41,7 @@ from panelhouse.plans.observations import (
 )
 from panelhouse.plans.scoring import grade_sql
 from panelhouse.sources.masters import Masters, load_masters
-from panelhouse.sources.store import Run, TableStore, workspace_dir
+from panelhouse.sources.store import Run, TableStore, materialize, workspace_dir
 from panelhouse.sources.tables import SCHEMAS, read_table
 
 STORED_TABLES = {"dim_year": "wh_dim_year", "dim_location": "wh_dim_area", "dim_indicator": "wh_dim_indicator"}
@@ -140,7 +140,9 @@ def load_graded(spark: SparkSession, root: str, store: TableStore, computed: boo
     written = write_dimensions(run, upserted)
     resolved = resolve_surrogate_keys(staging, written["dim_year"], written["dim_location"],
                                       written["dim_indicator"])
-    fact = graded_fact(resolved, thresholds)
+    # The sort reads its input twice (sampling, then the shuffle), so it reads the compact
+    # graded rows once written rather than repeating the staging read and joins.
+    fact = materialize(graded_fact(resolved, thresholds))
     fact_name = "fact_graded_computed" if computed else "fact_it_ecosystem"
     run.write(fact_name, fact.orderBy(*fact_order()))
     run.publish()
