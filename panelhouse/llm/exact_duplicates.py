@@ -47,7 +47,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")
     compared = marked.where("maybe").drop("maybe")
-    groups = compared.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Stored groups can be joined with the rows of a large group in several tasks.
+    groups = stored(compared.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
     # Numbers rows that repeat text and doc_id; a group of copies is spread by its ids.
     same = F.expr("row_number() over (partition by text_sha256, doc_id order by doc_id)")
     copies = compared.withColumn("nth", same).join(groups, "text_sha256").select(
