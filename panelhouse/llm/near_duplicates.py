@@ -37,8 +37,9 @@ SIMILARITY_PERCENT = 75
 MINIMA, BAND_MINIMA = 128, 4
 #: Pairs whose estimate is this far below the limit (five standard errors) are not checked.
 ESTIMATE_SLACK = 0.19
-#: Documents in a block; two blocks meet in a task.
-BLOCK_DOCUMENTS = 128
+#: Documents in a block, when signatures and when full sets are compared. Two blocks meet in
+#: a task, so larger ones mean fewer meetings, and full sets take more memory.
+BLOCK_SIGNATURES, BLOCK_SETS = 2048, 128
 BLOCK_SHINGLES = 500_000
 
 _random = np.random.default_rng(7)
@@ -229,13 +230,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     in_buckets = distinct.select("node", F.explode("buckets").alias("bucket"))
     shared = in_buckets.groupBy("bucket").count().where("count > 1").select(
-        "bucket", F.ceil(F.col("count") / BLOCK_DOCUMENTS).alias("blocks"))
+        "bucket", F.ceil(F.col("count") / BLOCK_SIGNATURES).alias("blocks"))
     candidates = in_buckets.join(shared, "bucket").join(distinct.select("node", "n_shingles", "signature"), "node")
     groups = connected_components(_meet(candidates, _estimated_pairs))
 
     sized = groups.join(distinct.select("node", "n_shingles"), "node")
     blocks = sized.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
+        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     members = stored(groups.join(blocks, "component").select("node", F.col("component").alias("bucket"), "blocks"))
     likely = maybe_in(texts, F.col("doc_id"), build_filter(members, F.col("node")), "likely").where("likely")
     checked = likely.join(members, likely["doc_id"] == members["node"]).select("node", "bucket", "blocks", "text")
