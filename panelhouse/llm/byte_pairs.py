@@ -21,13 +21,15 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelhouse.llm.words import find_words, in_chunks
+from panelhouse.llm.words import cut_rows, find_words, in_chunks
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The split pattern of the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text whose pieces are encoded together.
-TOGETHER_BYTES = 24 << 20
+TOGETHER_BYTES = 8 << 20
+#: Tokens that are decoded at once.
+TOGETHER_TOKENS = 1 << 18
 NONE = np.int32(2**31 - 1)
 
 
@@ -247,7 +249,7 @@ def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = read_ranks(ranks_path)
-        for batch in batches:
+        for batch in (part for whole in batches for part in cut_rows(whole, pc.list_value_length(whole.column("ids")), TOGETHER_TOKENS)):
             ids = batch.column("ids")
             flat = ids.flatten().to_numpy(zero_copy_only=False)
             lengths = ranks.lengths[flat]

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are worked on at once. A longer text is still taken whole.
-CHUNK_BYTES = 3 << 20
+CHUNK_BYTES = 1 << 20
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -104,12 +104,17 @@ def find_words(column: pa.Array, lower: bool = False) -> Words:
 def in_chunks(batches: Iterator[pa.RecordBatch], text: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose texts hold about ``size`` bytes at most."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-        share = (np.cumsum(lengths) - lengths) // size
-        cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), batch.num_rows]
-        for a, b in zip(cuts, cuts[1:]):
+        yield from cut_rows(batch, pc.binary_length(batch.column(text)), size)
+
+
+def cut_rows(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts whose ``sizes``, null as 0, add up to about ``limit`` at most. A
+    larger row is taken whole."""
+    sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    share = (np.cumsum(sizes) - sizes) // limit
+    cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), batch.num_rows]
+    for a, b in zip(cuts, cuts[1:]):
+        if b > a:
             yield batch.slice(a, b - a)
 
 
