@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelhouse.llm.lineage import stored
+from panelhouse.llm.lineage import stored, written
 
 #: Markup, in the order in which it is looked for: comments, elements whose content is no
 #: text, declarations, and tags.
@@ -184,7 +184,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     empty pages have an empty text. Pages without a host share one.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    read = stored(pages.select("page_id", F.col("url").cast("string").alias("url"), host.alias("host"), "html").mapInArrow(
+    read = written(pages.select("page_id", F.col("url").cast("string").alias("url"), host.alias("host"), "html").mapInArrow(
         _read, "page_id long, url string, host string, tree string, nodes array<int>, texts array<string>, seen array<int>, digests array<long>"))
     trees = read.groupBy("host", "tree").count()
     references = trees.groupBy("host").agg(F.max_by("tree", F.struct("count", "tree")).alias("reference"))
@@ -197,7 +197,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
         F.sum("count").alias("pages"), F.max("count").alias("same"))
     template = (texts.where((F.col("pages") >= LEAST_PAGES) & (F.col("same") >= F.col("pages") * TEMPLATE_SHARE))
                 .groupBy("host").agg(F.collect_list("node").alias("template")))
-    content = aligned.join(template, "host", "left").mapInArrow(_decide, "host string, tree string, content array<boolean>")
+    # Written, this table has a known size, and if it is small the pages need no shuffle.
+    content = written(aligned.join(template, "host", "left").mapInArrow(_decide, "host string, tree string, content array<boolean>"))
     blocks = F.expr("filter(texts, (t, i) -> content[nodes[i]])")
     return read.join(content, ["host", "tree"]).select("page_id", "url", F.array_join(blocks, "\n").alias("text"))
 
