@@ -27,7 +27,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: The split pattern of the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text whose pieces are encoded together.
-TOGETHER_BYTES = 8 << 20
+TOGETHER_BYTES = 6 << 20
 #: Tokens that are decoded at once.
 TOGETHER_TOKENS = 1 << 18
 NONE = np.int32(2**31 - 1)
@@ -224,50 +224,59 @@ def _encode_texts(texts: pa.Array, ranks: Ranks) -> tuple[np.ndarray, np.ndarray
     return _gather(tokens, starts[flat], each[flat]), np.diff(ends)
 
 
+def _with_column(batch: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
+    """``batch`` without its column ``name``, if any, and with the new one at its end."""
+    others = [n for n in batch.schema.names if n != name]
+    return pa.RecordBatch.from_arrays([*map(batch.column, others), column], names=[*others, name])
+
+
+def encode_batches(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    """Adds ``ids``, the tokens of ``text``."""
+    ranks = read_ranks(ranks_path)
+    for batch in in_chunks(batches, "text", TOGETHER_BYTES):
+        ids, counts = _encode_texts(batch.column("text"), ranks)
+        ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+        yield _with_column(batch, "ids", pa.ListArray.from_arrays(pa.array(ends), pa.array(ids)))
+
+
+def decode_batches(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    """Adds ``decoded``, the bytes of ``ids``."""
+    ranks = read_ranks(ranks_path)
+    for batch in (part for whole in batches for part in cut_rows(whole, pc.list_value_length(whole.column("ids")), TOGETHER_TOKENS)):
+        ids = batch.column("ids")
+        flat = ids.flatten().to_numpy(zero_copy_only=False)
+        lengths = ranks.lengths[flat]
+        data = _gather(ranks.bytes, ranks.ends[flat] - lengths, lengths)
+        counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
+        texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
+        yield _with_column(batch, "decoded", texts.cast(pa.binary()))
+
+
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``docs`` with a column ``ids array<int>``: the tokens of ``text``.
 
     Null and empty texts have no tokens. Special tokens have no meaning in a text. A column
     of ``docs`` that is already named ``ids`` is replaced.
     """
-    docs = docs.withColumn("ids", F.lit(None).cast("array<int>"))
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = read_ranks(ranks_path)
-        for batch in in_chunks(batches, "text", TOGETHER_BYTES):
-            ids, counts = _encode_texts(batch.column("text"), ranks)
-            listed = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(ids))
-            at = batch.schema.get_field_index("ids")
-            yield pa.RecordBatch.from_arrays([listed if i == at else c for i, c in enumerate(batch.columns)], names=batch.schema.names)
-
-    return docs.mapInArrow(encoded, docs.schema)
+    schema = docs.drop("ids").withColumn("ids", F.lit(None).cast("array<int>")).schema
+    return docs.mapInArrow(lambda batches: encode_batches(batches, ranks_path), schema)
 
 
 def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
     """``tokens`` with a column ``decoded binary``: the bytes of ``ids``."""
-    tokens = tokens.withColumn("decoded", F.lit(None).cast("binary"))
-
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = read_ranks(ranks_path)
-        for batch in (part for whole in batches for part in cut_rows(whole, pc.list_value_length(whole.column("ids")), TOGETHER_TOKENS)):
-            ids = batch.column("ids")
-            flat = ids.flatten().to_numpy(zero_copy_only=False)
-            lengths = ranks.lengths[flat]
-            data = _gather(ranks.bytes, ranks.ends[flat] - lengths, lengths)
-            counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-            ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])]
-            texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
-            at = batch.schema.get_field_index("decoded")
-            yield pa.RecordBatch.from_arrays([texts.cast(pa.binary()) if i == at else c for i, c in enumerate(batch.columns)],
-                                             names=batch.schema.names)
-
-    return tokens.mapInArrow(decoded, tokens.schema)
+    schema = tokens.drop("decoded").withColumn("decoded", F.lit(None).cast("binary")).schema
+    return tokens.mapInArrow(lambda batches: decode_batches(batches, ranks_path), schema)
 
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id``, ``n_tokens`` and SHA-256 digests of each text's ids, as decimal numbers
-    joined by commas, and of the bytes that the ids decode to."""
-    coded = decode(encode(docs.select("doc_id", "text"), ranks_path).select("doc_id", "ids"), ranks_path)
+    joined by commas, and of the bytes that the ids decode to. One pass encodes and decodes."""
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coded = (batch.select(["doc_id", "ids"]) for batch in encode_batches(batches, ranks_path))
+        return decode_batches(coded, ranks_path)
+
+    coded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(both, "doc_id long, ids array<int>, decoded binary")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
