@@ -120,7 +120,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, terms: Sequence[Sequence[st
         return Model(np.zeros(0, np.uint64), np.zeros(0), float(np.log(share / (1 - share))))
     picked = [marked.where(F.col("toxic") == c).orderBy(F.xxhash64("_id"), "_id").limit(sample_texts) for c in (0, 1)]
     # The sample's size is bounded, and so is this broadcast.
-    sample = (docs.where("text is not null").join(F.broadcast(picked[0].union(picked[1])), F.col("doc_id") == F.col("_id"))
+    sample = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked[0].union(picked[1])), F.col("doc_id") == F.col("_id"))
               .select("text", "toxic"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
