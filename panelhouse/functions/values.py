@@ -23,11 +23,11 @@ CURRENCY_UNIT = "Rupiah"
 KNOWN_UNITS = (*DECIMAL_COMMA_UNITS, COUNT_UNIT, CURRENCY_UNIT)
 
 # A decimal number: optional minus, digits, optionally a point and digits.
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # An integer: optional minus and digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # A key typed as a number in a sheet: "12", "12.0", "1e3", with optional sign.
-NUMERIC_KEY_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERIC_KEY_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 BAD_NUMBER = "bad_number"
 UNKNOWN_UNIT = "unknown_unit"
@@ -45,7 +45,7 @@ def key_is_numeric(raw: Column | str) -> Column:
 
 def _integer_text(raw: Column) -> Column:
     """The number in ``raw`` truncated toward zero and written in plain decimal."""
-    return raw.try_cast("double").cast("long").cast("string")
+    return raw.try_cast("decimal(38,18)").try_cast("bigint").cast("string")
 
 
 def normalize_area_code(raw: Column | str) -> Column:

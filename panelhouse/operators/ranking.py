@@ -27,8 +27,8 @@ from panelhouse.sources.store import materialize
 
 # Grade cut-offs as quantiles: A above the 0.7 quantile, B above 0.55, C above 0.4.
 GRADE_QUANTILES = (("threshold_grade_a", 0.7), ("threshold_grade_b", 0.55), ("threshold_grade_c", 0.4))
-# Groups at most this large get exact quantiles from the approximate quantile operator.
-EXACT_GROUP_LIMIT = 50_000
+# Steps between the smallest and the largest value at which a sketch is read.
+SKETCH_STEPS = 1000
 
 
 def _keyed(df: DataFrame, cols: Sequence[str], tag: str) -> tuple[DataFrame, list[str]]:
@@ -175,37 +175,34 @@ def exact_quantiles(
     )
 
 
-def _tag_group_sizes(population: DataFrame, group_cols: Sequence[str], limit: int) -> DataFrame:
-    sizes = population.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("group_size"))
-    sizes, size_keys = _keyed(sizes, group_cols, "sz")
-    # One row per group; the operator is meant for a modest number of groups.
-    joined = population.join(F.broadcast(sizes), _null_safe_on(group_cols, size_keys))
-    return joined.select(*population.columns, "group_size").withColumn("_exact", F.col("group_size") <= limit)
-
-
 def approx_quantiles(
     population: DataFrame,
     group_cols: Sequence[str],
     value_col: str = "value",
     quantiles: Sequence[tuple[str, float]] = GRADE_QUANTILES,
     accuracy: int = 10_000,
-    exact_limit: int = EXACT_GROUP_LIMIT,
 ) -> DataFrame:
-    """Quantiles within a rank error of about n/accuracy for groups over ``exact_limit``
-    rows, from one mergeable sketch per group; smaller groups get the exact interpolated
-    quantile, whose buffer is bounded by ``exact_limit``."""
-    tagged = _tag_group_sizes(population, group_cols, exact_limit)
-    probs = [p for _, p in quantiles]
+    """Interpolated quantiles from one mergeable sketch per group.
+
+    The sketch is read at ``SKETCH_STEPS + 1`` even fractions. The values at the two ranks
+    around a quantile come from the nearest fractions, so the rank error is about
+    ``1 / (2 * SKETCH_STEPS) + 1 / accuracy`` of the group at every size.
+    """
     v = F.col(value_col)
-    agg = tagged.groupBy(*group_cols).agg(
-        F.percentile(F.when(F.col("_exact"), v), probs).alias("_exact_q"),
-        F.percentile_approx(F.when(~F.col("_exact"), v), probs, accuracy).alias("_approx_q"),
-    )
-    return agg.select(
-        *group_cols,
-        *[F.coalesce(F.col("_exact_q")[i], F.col("_approx_q")[i]).alias(name)
-          for i, (name, _) in enumerate(quantiles)],
-    )
+    fractions = [i / SKETCH_STEPS for i in range(SKETCH_STEPS + 1)]
+    sketches = population.groupBy(*group_cols).agg(
+        F.percentile_approx(v, fractions, accuracy).alias("_values"), F.count(v).alias("_n"))
+
+    def at_rank(rank: Column) -> Column:
+        inside = F.least(rank, F.col("_n") - 1)
+        return F.get("_values", F.round((inside + 0.5) / F.col("_n") * SKETCH_STEPS).cast("int"))
+
+    def quantile(p: float) -> Column:
+        place = (F.col("_n") - 1) * F.lit(p)
+        low = F.floor(place)
+        return at_rank(low) + (place - low) * (at_rank(low + 1) - at_rank(low))
+
+    return sketches.select(*group_cols, *[F.when(F.col("_n") > 0, quantile(p)).alias(name) for name, p in quantiles])
 
 
 def approx_percent_positions(

@@ -9,6 +9,8 @@ checkpoint, every input row contributes its rows once.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,13 +20,14 @@ from panelhouse.operators import quality
 from panelhouse.operators.quality import unit_of_last_row
 from panelhouse.operators.reshape import unpivot_years
 from panelhouse.sources.files import is_selected
-from panelhouse.sources.store import new_run_id, workspace_dir
+from panelhouse.sources.store import workspace_dir
 from panelhouse.sources.tables import SCHEMAS, YEAR_COLUMNS, read_table
 
 LONG_COLUMNS = ("file_id", "area_name", "indicator_code", "year", "raw", "unit", "value")
 QUARANTINE_COLUMNS = ("file_id", "province", "indicator_code", "year", "raw", "unit", "reason")
-# File-name pattern of the sheet rows inside a folder of input tables.
-SHEET_ROWS_FILES = "sheet_rows.parquet"
+# The sheet rows inside a folder of input tables. As a pattern, it names a single file as well
+# as a folder of files; a plain path would have to be a folder.
+SHEET_ROWS_FILES = "sheet_rows.parque[t]"
 
 
 def read_sheet_rows_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
@@ -83,26 +86,28 @@ def run_until_caught_up(df: DataFrame, output_path: str, checkpoint_path: str) -
         raise RuntimeError(f"stream stopped: {error}")
 
 
-def _stream_folder(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = f"{workspace_dir(spark)}/streams/{name}/{new_run_id()}"
+def _stream_folder(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
+    """Where the job ``name`` keeps its output and progress for the tables in ``root``. It is
+    the same on every call, so a later call goes on where the last one ended."""
+    base = f"{workspace_dir(spark)}/streams/{name}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
     return f"{base}/output", f"{base}/checkpoint"
 
 
 def stream_long_observations_job(spark: SparkSession, root: str) -> DataFrame:
     """Keep the typed long observations current while sheet rows arrive: runs the stream
     until it has caught up with ``root``'s sheet rows and returns the output table."""
-    output, checkpoint = _stream_folder(spark, "long_observations")
-    stream = long_observations(read_sheet_rows_stream(spark, root, SHEET_ROWS_FILES),
+    output, checkpoint = _stream_folder(spark, "long_observations", root)
+    stream = long_observations(read_sheet_rows_stream(spark, f"{root}/{SHEET_ROWS_FILES}"),
                                read_table(spark, root, "source_files"), read_table(spark, root, "indicator_master"))
     run_until_caught_up(stream, output, checkpoint)
-    return spark.read.parquet(output).select(*LONG_COLUMNS)
+    return spark.read.schema(stream.schema).parquet(output).select(*LONG_COLUMNS)
 
 
 def stream_unparseable_cells_job(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine unreadable cells while sheet rows arrive: runs the stream until it has
     caught up and returns the quarantine table."""
-    output, checkpoint = _stream_folder(spark, "unparseable_cells")
-    stream = unparseable_cells(read_sheet_rows_stream(spark, root, SHEET_ROWS_FILES),
+    output, checkpoint = _stream_folder(spark, "unparseable_cells", root)
+    stream = unparseable_cells(read_sheet_rows_stream(spark, f"{root}/{SHEET_ROWS_FILES}"),
                                read_table(spark, root, "indicator_master"))
     run_until_caught_up(stream, output, checkpoint)
-    return spark.read.parquet(output).select(*QUARANTINE_COLUMNS)
+    return spark.read.schema(stream.schema).parquet(output).select(*QUARANTINE_COLUMNS)

@@ -1,5 +1,6 @@
 """The approximate jobs stay within their stated bounds of the exact ones."""
 
+from panelhouse.operators.ranking import GRADE_QUANTILES, approx_quantiles
 from panelhouse.plans import intake, scoring
 
 
@@ -13,15 +14,6 @@ def test_approx_profile_within_five_percent(spark, small_tables):
             assert approx[key] == value
 
 
-def test_approx_quantiles_exact_for_groups_below_the_limit(spark, small_tables):
-    exact = {r[0]: tuple(r[1:]) for r in scoring.indicator_quantile_thresholds_job(spark, small_tables).collect()}
-    approx = {r[0]: tuple(r[1:]) for r in scoring.approx_indicator_quantiles_job(spark, small_tables).collect()}
-    assert exact.keys() == approx.keys()
-    for code, values in exact.items():
-        for e, a in zip(values, approx[code]):
-            assert abs(e - a) <= 1e-9 * max(1.0, abs(e))
-
-
 def test_approx_positions_within_one_point(spark, small_tables):
     exact = scoring.indicator_percent_position_job(spark, small_tables)
     approx = scoring.approx_percent_position_job(spark, small_tables)
@@ -32,3 +24,17 @@ def test_approx_positions_within_one_point(spark, small_tables):
         assert (want is None) == (r["q_position"] is None)
         if want is not None:
             assert abs(want - r["q_position"]) <= 1.0
+
+
+def test_approximate_quantiles_hold_their_rank_error_at_every_size(spark):
+    sizes = (1, 2, 59, 1000, 60_000)
+    rows = None
+    for n in sizes:
+        for ties in (1, 7):
+            part = spark.range(n).selectExpr(f"'{n}-{ties}' as g", f"cast(floor(id / {ties}) as double) as value")
+            rows = part if rows is None else rows.union(part)
+    for r in approx_quantiles(rows, ["g"]).collect():
+        n, ties = map(int, r["g"].split("-"))
+        for name, p in GRADE_QUANTILES:
+            place = p * (n - 1)
+            assert place - 0.01 * n - ties <= r[name] * ties <= place + 0.01 * n + ties

@@ -66,3 +66,16 @@ def test_quarantine_stream_keeps_only_bad_cells(spark, golden, tmp_path):
     got = sorted((r["year"], r["raw"], r["reason"]) for r in spark.read.parquet(out).collect())
     assert got == [("2018", "1.234,5", "bad_number"), ("2023", "12%", "bad_number")]
     assert spark.read.parquet(out).where(F.col("reason").isNull()).count() == 0
+
+
+def test_registered_stream_reads_folders_and_goes_on(spark, small_tables, scratch):
+    """The input as a folder of files gives the rows of the single file; a second call adds
+    only the rows of files that came since."""
+    for name in ("source_files", "indicator_master"):
+        spark.read.parquet(f"{small_tables}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    rows = spark.read.parquet(f"{small_tables}/sheet_rows.parquet")
+    rows.where("pmod(xxhash64(province, indicator_id), 2) = 0").repartition(3).write.parquet(f"{scratch}/sheet_rows.parquet")
+    first = streams.stream_unparseable_cells_job(spark, scratch).count()
+    rows.where("pmod(xxhash64(province, indicator_id), 2) = 1").write.mode("append").parquet(f"{scratch}/sheet_rows.parquet")
+    whole = streams.stream_unparseable_cells_job(spark, scratch)
+    assert first < whole.count() == streams.stream_unparseable_cells_job(spark, small_tables).count()

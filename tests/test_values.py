@@ -88,3 +88,10 @@ def test_no_python_in_value_expressions(spark):
     df = spark.createDataFrame(PARSE_CASES, "unit string, raw string, value double, fault string")
     plan = plan_text(df.select(parse_value("raw", "unit"), cell_fault("raw", "unit"), normalize_area_code(F.col("raw"))))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_line_breaks_and_long_codes_are_read_strictly(spark):
+    cells = spark.createDataFrame([("12\n", u) for u in ("%", "Average", "Count", "Rupiah")], "raw string, unit string")
+    assert [tuple(r) for r in cells.select(parse_value("raw", "unit"), cell_fault("raw", "unit")).collect()] == [(None, "bad_number")] * 4
+    codes = spark.createDataFrame([("9007199254740993",), ("9007199254740992",), ("12.0",), ("1e3",), ("7\n",)], "raw string")
+    assert [r[0] for r in codes.select(normalize_area_code("raw")).collect()] == ["9007199254740993", "9007199254740992", "12", "1000", None]
