@@ -49,6 +49,15 @@ def resolve_surrogate_keys(staging: DataFrame, dim_year: DataFrame, dim_location
     return staging.join(years, "year").join(indicators, "indicator_code").join(locations, "area_code")
 
 
+def resolve_staged_keys(staging: DataFrame, dim_year: DataFrame, dim_indicator: DataFrame) -> DataFrame:
+    """``resolve_surrogate_keys`` for staging rows that carry their ``location_ids``. Only
+    fixed-size dimensions are joined, so the dense table is not shuffled."""
+    years = F.broadcast(dim_year.select("year", F.col("id").alias("dim_year_id")))
+    indicators = F.broadcast(dim_indicator.select("indicator_code", F.col("id").alias("dim_indicator_id")))
+    located = staging.withColumn("dim_location_id", F.explode("location_ids")).drop("location_ids")
+    return located.join(years, "year").join(indicators, "indicator_code")
+
+
 def graded_fact(resolved: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The dense graded fact: ids, value, relative_value. Only indicators present in
     ``thresholds`` are kept (an inner join, as in the load)."""

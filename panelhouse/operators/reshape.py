@@ -3,6 +3,7 @@ keep-one-row-per-key."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,8 @@ from panelhouse.sources.tables import YEAR_COLUMNS
 
 GRID_KEYS = ("area_name", "indicator_code", "year")
 GRID_COLUMNS = ("area_code", "area_name", "indicator_code", "indicator_name", "unit", "year")
+# Grid rows that one task emits: some tens of megabytes.
+CELLS_PER_TASK = 500_000
 
 
 def unpivot_years(wide: DataFrame, year_columns: Sequence[str] = YEAR_COLUMNS) -> DataFrame:
@@ -46,14 +49,16 @@ def year_members(year_master: DataFrame) -> DataFrame:
     return year_master.select("year").distinct()
 
 
-def _spread(areas: DataFrame, partitions: int | None) -> DataFrame:
-    """Areas hash-spread over a fixed number of partitions, so that the cells each area
-    emits are produced by many tasks (adaptive execution does not merge these)."""
-    n = partitions or int(areas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return areas.repartition(n, "area_code", "area_name")
+def _spread(areas: DataFrame, grid_rows: int) -> DataFrame:
+    """Areas spread by hash, so that each task emits about ``CELLS_PER_TASK`` grid rows.
+
+    Areas take few bytes before their cells are expanded, so adaptive execution would merge
+    them into few tasks. The count is therefore set here, from the size of the grid.
+    """
+    return areas.repartition(max(math.ceil(grid_rows / CELLS_PER_TASK), 1), "area_code", "area_name")
 
 
-def build_grid(areas: DataFrame, indicators: DataFrame, years: DataFrame, partitions: int | None = None) -> DataFrame:
+def build_grid(areas: DataFrame, indicators: DataFrame, years: DataFrame) -> DataFrame:
     """Every area × indicator × year combination.
 
     The indicator × year cells are a fixed-size table, broadcast once; each area
@@ -61,7 +66,7 @@ def build_grid(areas: DataFrame, indicators: DataFrame, years: DataFrame, partit
     grid itself is never shuffled.
     """
     cells = indicators.crossJoin(F.broadcast(years))
-    return _spread(areas, partitions).crossJoin(F.broadcast(cells)).select(*GRID_COLUMNS)
+    return _spread(areas, areas.count() * cells.count()).crossJoin(F.broadcast(cells)).select(*GRID_COLUMNS)
 
 
 def grid_cells(indicators: DataFrame, years: DataFrame) -> DataFrame:
@@ -86,14 +91,14 @@ def observed_cells(areas: DataFrame, indicators: DataFrame, years: DataFrame, ob
     )
 
 
-def missing_cells(areas: DataFrame, indicators: DataFrame, years: DataFrame, observations: DataFrame,
-                  partitions: int | None = None) -> DataFrame:
+def missing_cells(areas: DataFrame, indicators: DataFrame, years: DataFrame, observations: DataFrame) -> DataFrame:
     """Grid rows without any observation, built in place rather than by joining the grid.
 
     Per area name, the observed cell numbers form a set bounded by the fixed indicator ×
     year table; each area emits the numbers missing from it (a hash-based
     ``array_except`` on integers) and looks their cells up in the broadcast cell table.
-    Only the observations' keys and the small per-area sets are shuffled.
+    Only the observations' keys and the small per-area sets are shuffled. Columns that
+    ``areas`` has beside its code and name are carried along.
     """
     cells = grid_cells(indicators, years)
     observed_sets = (
@@ -104,22 +109,21 @@ def missing_cells(areas: DataFrame, indicators: DataFrame, years: DataFrame, obs
     # One row holding every cell number: a scalar attached to each area.
     every_cell = cells.agg(F.collect_list("cell_idx").alias("_all"))
     return (
-        _spread(areas.join(observed_sets, "area_name", "left"), partitions)
+        _spread(areas.join(observed_sets, "area_name", "left"), areas.count() * cells.count())
         .crossJoin(F.broadcast(every_cell))
-        .select("area_code", "area_name",
+        .select(*areas.columns,
                 F.explode(F.when(F.col("_seen").isNull(), F.col("_all"))
                           .otherwise(F.array_except("_all", "_seen"))).alias("cell_idx"))
         .join(F.broadcast(cells), "cell_idx")
-        .select(*GRID_COLUMNS)
+        .select(*GRID_COLUMNS, *[c for c in areas.columns if c not in GRID_COLUMNS])
     )
 
 
-def densify(areas: DataFrame, indicators: DataFrame, years: DataFrame, observations: DataFrame,
-            partitions: int | None = None) -> DataFrame:
+def densify(areas: DataFrame, indicators: DataFrame, years: DataFrame, observations: DataFrame) -> DataFrame:
     """The grid left-joined to observations on exact (area_name, indicator_code, year),
     without building or shuffling the grid: observed cells with their ``raw`` and every
     other cell once with a null ``raw``."""
-    missing = missing_cells(areas, indicators, years, observations, partitions)
+    missing = missing_cells(areas, indicators, years, observations)
     return observed_cells(areas, indicators, years, observations).unionByName(
         missing.withColumn("raw", F.lit(None).cast("string")))
 

@@ -51,7 +51,7 @@ def unpivot_years_job(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_area_code_job(spark: SparkSession, root: str) -> DataFrame:
     """Each area master row with its canonical area code; fails on a null or text id."""
-    return load_masters(spark, root).area.select("row_no", "id", "area_code")
+    return load_masters(spark, root, check=("area",)).area.select("row_no", "id", "area_code")
 
 
 def normalize_year_job(spark: SparkSession, root: str) -> DataFrame:
@@ -122,7 +122,7 @@ def duplicate_observations_job(spark: SparkSession, root: str) -> DataFrame:
 
 def area_with_income_job(spark: SparkSession, root: str) -> DataFrame:
     """Each area master row with its income level(s) by exact area name."""
-    m = load_masters(spark, root)
+    m = load_masters(spark, root, check=("area",))
     return dims.area_with_income(m.area, m.income).select(
         "row_no", "area_code", "area_name", "income_row_no", "income_level_code", "income_level_name")
 

@@ -7,7 +7,8 @@ be in its master, and every present cell must be readable under its grid row's u
 Two shapes come out of it. ``dense`` is the full grid with a value per observation (or a
 null), the staging table of the warehouse. ``matched`` is its non-empty part: the same
 rows for cells that have an observation, built from the observations alone, without the
-grid. Every statistic over values (ranks, quantiles, grade counts) starts from
+grid. It is written once, so that the sheets are scanned for the checks and for this table
+only. Every statistic over values (ranks, quantiles, grade counts) starts from
 ``matched``, which grows with the sheets rather than with areas × indicators × years.
 """
 
@@ -32,6 +33,7 @@ from panelhouse.operators.reshape import (
 )
 from panelhouse.sources.files import selected_wide_rows
 from panelhouse.sources.masters import Masters, load_masters
+from panelhouse.sources.store import materialize
 from panelhouse.sources.tables import YEAR_COLUMNS, read_table
 
 DENSE_COLUMNS = (*GRID_COLUMNS, "value")
@@ -45,9 +47,31 @@ class Prepared(NamedTuple):
     wide: DataFrame
     observations: DataFrame
     masters: Masters
-    grid: DataFrame
     matched: DataFrame
-    missing: DataFrame
+
+    @property
+    def _members(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return (area_members(self.masters.area), indicator_members(self.masters.indicator),
+                year_members(self.masters.year))
+
+    @property
+    def grid(self) -> DataFrame:
+        return build_grid(*self._members)
+
+    @property
+    def missing(self) -> DataFrame:
+        return missing_cells(*self._members, self.matched)
+
+    def dense_with_locations(self, dim_location: DataFrame) -> DataFrame:
+        """``dense`` with ``location_ids``: the ids of each row's area code in
+        ``dim_location``, null if it has none. The ids meet the areas before their cells are
+        expanded, so the dense table itself is not joined or shuffled."""
+        ids = dim_location.groupBy("area_code").agg(F.collect_list("id").alias("location_ids"))
+        areas, indicators, years = self._members
+        observed = self.matched.select(*DENSE_COLUMNS).join(ids, "area_code", "left")
+        missing = missing_cells(areas.join(ids, "area_code", "left"), indicators, years, self.matched)
+        return observed.select(*DENSE_COLUMNS, "location_ids").unionByName(
+            missing.withColumn("value", F.lit(None).cast("double")))
 
     @property
     def dense(self) -> DataFrame:
@@ -78,8 +102,7 @@ def matched_observations(observations: DataFrame, areas: DataFrame, indicators:
         observations.join(F.broadcast(years), "year", "left_semi")
         .join(areas, "area_name")
         .join(F.broadcast(indicators), "indicator_code")
-        .select(*GRID_COLUMNS, "file_id", "raw",
-                parse_value("raw", "unit").alias("value"), cell_fault("raw", "unit").alias("fault"))
+        .select(*GRID_COLUMNS, parse_value("raw", "unit").alias("value"))
     )
 
 
@@ -126,10 +149,8 @@ def prepare(spark: SparkSession, root: str, validate: bool = True) -> Prepared:
     years = year_members(masters.year)
     if validate:
         validate_selected_rows(wide, areas, indicators, years)
-    matched = matched_observations(observations, areas, indicators, years)
-    grid = build_grid(areas, indicators, years)
-    missing = missing_cells(areas, indicators, years, observations)
-    return Prepared(wide, observations, masters, grid, matched, missing)
+    matched = materialize(matched_observations(observations, areas, indicators, years))
+    return Prepared(wide, observations, masters, matched)
 
 
 def typed_observations(spark: SparkSession, root: str, validate: bool = True) -> DataFrame:

@@ -23,6 +23,7 @@ from panelhouse.operators.facts import (
     RANKED_FACT_COLUMNS,
     fact_order,
     graded_fact,
+    resolve_staged_keys,
     resolve_surrogate_keys,
     rounded_thresholds,
     thresholds_in_use,
@@ -41,13 +42,15 @@ from panelhouse.plans.observations import (
 )
 from panelhouse.plans.scoring import grade_sql
 from panelhouse.sources.masters import Masters, load_masters
-from panelhouse.sources.store import Run, TableStore, materialize, workspace_dir
+from panelhouse.sources.store import Run, TableStore, workspace_dir
 from panelhouse.sources.tables import SCHEMAS, read_table
 
 STORED_TABLES = {"dim_year": "wh_dim_year", "dim_location": "wh_dim_area", "dim_indicator": "wh_dim_indicator"}
 STAGING_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in DENSE_COLUMNS[:-1]] + [T.StructField("value", T.DoubleType())]
 )
+LOCATED_STAGING_SCHEMA = T.StructType(
+    STAGING_SCHEMA.fields + [T.StructField("location_ids", T.ArrayType(T.LongType()))])
 THRESHOLDS_CSV_SCHEMA = T.StructType(
     SCHEMAS["indicator_master"].fields
     + [T.StructField(f"computed_grade_{g}", T.DoubleType()) for g in "abc"]
@@ -78,6 +81,15 @@ def stored_dimensions(spark: SparkSession, root: str,
     return out
 
 
+def published_dimensions(spark: SparkSession, root: str, store: TableStore) -> dict[str, DataFrame]:
+    """The dimensions that ``store`` published last, for a load that continues from them so
+    that every key keeps its id. One that was never published comes from ``root``."""
+    current = {spec.name: store.read_current(spec.name) for spec in dims.DIMENSIONS}
+    first = tuple(name for name, df in current.items() if df is None)
+    given = stored_dimensions(spark, root, first) if first else {}
+    return {name: given[name] if df is None else df for name, df in current.items()}
+
+
 def dimension_sources(masters: Masters, check: bool = True) -> dict[str, DataFrame]:
     """Source rows of each upsert. The location source fails if an income row names no area."""
     if check:
@@ -115,16 +127,13 @@ class GradedLoad(NamedTuple):
     fact: DataFrame
 
 
-def load_graded(spark: SparkSession, root: str, store: TableStore, computed: bool = False) -> GradedLoad:
-    """Staging, three upserted dimensions and the dense graded fact, published together.
-
-    ``computed=False`` grades by the hand-kept thresholds of the indicator master (rows of
-    indicators without a master row are dropped by the inner join); ``computed=True`` by
-    the 6-decimal thresholds computed from the data. Every check runs before any write.
-    """
+def stage_graded(spark: SparkSession, root: str, store: TableStore, computed: bool = False,
+                 stored: dict[str, DataFrame] | None = None) -> GradedLoad:
+    """Staging and three upserted dimensions, written but not published, and the graded fact
+    in no order, not yet written. See ``load_graded``."""
+    sources = dimension_sources(load_masters(spark, root))
+    stored = stored or stored_dimensions(spark, root)
     prep = prepare(spark, root)
-    sources = dimension_sources(prep.masters)
-    stored = stored_dimensions(spark, root)
     if computed:
         thresholds = rounded_thresholds(scoring.computed_thresholds(prep))
         # Every indicator of the master keeps its rows; those without data grade 'D'.
@@ -134,19 +143,33 @@ def load_graded(spark: SparkSession, root: str, store: TableStore, computed: boo
         thresholds = thresholds_in_use(prep.masters.indicator)
 
     run = store.new_run()
-    run.write("staging", prep.dense)
-    staging = run.read("staging", STAGING_SCHEMA)
     upserted = upsert_dimensions(stored, sources)
     written = write_dimensions(run, upserted)
-    resolved = resolve_surrogate_keys(staging, written["dim_year"], written["dim_location"],
-                                      written["dim_indicator"])
-    # The sort reads its input twice (sampling, then the shuffle), so it reads the compact
-    # graded rows once written rather than repeating the staging read and joins.
-    fact = materialize(graded_fact(resolved, thresholds))
-    fact_name = "fact_graded_computed" if computed else "fact_it_ecosystem"
-    run.write(fact_name, fact.orderBy(*fact_order()))
-    run.publish()
-    return GradedLoad(run, prep, staging, written, upserted, run.read(fact_name))
+    staging = write_located_staging(run, prep, written["dim_location"])
+    resolved = resolve_staged_keys(staging, written["dim_year"], written["dim_indicator"])
+    return GradedLoad(run, prep, staging, written, upserted, graded_fact(resolved, thresholds))
+
+
+def write_located_staging(run: Run, prep: Prepared, dim_location: DataFrame) -> DataFrame:
+    """The dense staging table with location ids, written into ``run`` and read back."""
+    run.write("staging", prep.dense_with_locations(dim_location))
+    return run.read("staging", LOCATED_STAGING_SCHEMA)
+
+
+def load_graded(spark: SparkSession, root: str, store: TableStore, computed: bool = False,
+                stored: dict[str, DataFrame] | None = None, fact_table: str = "fact_graded") -> GradedLoad:
+    """Staging, three upserted dimensions and the dense graded fact, published together.
+
+    ``computed=False`` grades by the hand-kept thresholds of the indicator master (rows of
+    indicators without a master row are dropped by the inner join); ``computed=True`` by
+    the 6-decimal thresholds computed from the data. Every check runs before any table of
+    the run is written. ``stored`` holds the dimensions to upsert into: those under ``root``
+    unless given, or ``published_dimensions`` to continue from the last load.
+    """
+    load = stage_graded(spark, root, store, computed, stored)
+    load.run.write(fact_table, load.fact.orderBy(*fact_order()))
+    load.run.publish()
+    return load._replace(fact=load.run.read(fact_table))
 
 
 class RankedLoad(NamedTuple):
@@ -156,18 +179,19 @@ class RankedLoad(NamedTuple):
     fact: DataFrame
 
 
-def load_ranked(spark: SparkSession, root: str, store: TableStore) -> RankedLoad:
+def load_ranked(spark: SparkSession, root: str, store: TableStore,
+                stored: dict[str, DataFrame] | None = None, fact_table: str = "fact_ranked") -> RankedLoad:
     """Dimensions, the thresholds CSV and the sparse fact scored by percent position.
 
     Fails before writing if the notebook grid key repeats, a source check fails, or an
     income row names no area. Fact rows are the dense rows with a value; they are built
-    from the observations without densifying.
+    from the observations without densifying. For ``stored``, see ``load_graded``.
     """
+    masters = load_masters(spark, root)
+    fail_if_any(quality.check_unique_key(masters.area, masters.indicator, masters.year), "grid_key_not_unique")
+    sources = dimension_sources(masters)
+    stored = stored or stored_dimensions(spark, root)
     prep = prepare(spark, root)
-    fail_if_any(quality.check_unique_key(prep.masters.area, prep.masters.indicator, prep.masters.year),
-                "grid_key_not_unique")
-    sources = dimension_sources(prep.masters)
-    stored = stored_dimensions(spark, root)
     ranked = scoring.ranked_population(prep)
     thresholds = scoring.computed_thresholds(prep, ranked)
     fact_source = scoring.ranked_fact_source(prep, ranked)
@@ -179,10 +203,10 @@ def load_ranked(spark: SparkSession, root: str, store: TableStore) -> RankedLoad
                                       written["dim_indicator"], location_id_name="dim_area_id")
     fact = resolved.select("dim_year_id", "dim_indicator_id", "dim_area_id", "value",
                            F.col("q_position").alias("grade_index"))
-    run.write("fact_digital_equity", fact)
+    run.write(fact_table, fact)
     run.publish()
     return RankedLoad(run, written, run.read("thresholds_csv", THRESHOLDS_CSV_SCHEMA),
-                      run.read("fact_digital_equity"))
+                      run.read(fact_table))
 
 
 # Jobs over a folder of input tables -------------------------------------------------
@@ -195,13 +219,15 @@ def load_graded_warehouse_job(spark: SparkSession, root: str) -> DataFrame:
 def sorted_graded_fact_job(spark: SparkSession, root: str) -> DataFrame:
     """The dense graded fact in its published order: value ascending with nulls last, then
     indicator id."""
-    fact = load_graded(spark, root, store_for(spark)).fact
-    return fact.orderBy(*fact_order()).select(*GRADED_FACT_COLUMNS)
+    load = stage_graded(spark, root, store_for(spark))
+    load.run.publish()
+    return load.fact.select(*GRADED_FACT_COLUMNS).orderBy(*fact_order())
 
 
 def grade_by_computed_thresholds_job(spark: SparkSession, root: str) -> DataFrame:
     """The dense graded fact with thresholds computed from the data instead of kept by hand."""
-    return load_graded(spark, root, store_for(spark), computed=True).fact.select(*GRADED_FACT_COLUMNS)
+    return load_graded(spark, root, store_for(spark), computed=True,
+                       fact_table="fact_graded_computed").fact.select(*GRADED_FACT_COLUMNS)
 
 
 def graded_fact_report_job(spark: SparkSession, root: str) -> DataFrame:
@@ -216,15 +242,14 @@ def graded_fact_report_job(spark: SparkSession, root: str) -> DataFrame:
 def resolve_surrogate_keys_job(spark: SparkSession, root: str) -> DataFrame:
     """Staging rows with the ids of the freshly upserted dimensions; unmatched rows drop."""
     store = store_for(spark)
+    sources = dimension_sources(load_masters(spark, root))
+    stored = stored_dimensions(spark, root)
     prep = prepare(spark, root)
-    sources = dimension_sources(prep.masters)
     run = store.new_run()
-    written = write_dimensions(run, upsert_dimensions(stored_dimensions(spark, root), sources))
-    run.write("staging", prep.dense)
+    written = write_dimensions(run, upsert_dimensions(stored, sources))
+    staging = write_located_staging(run, prep, written["dim_location"])
     run.publish()
-    staging = run.read("staging", STAGING_SCHEMA)
-    resolved = resolve_surrogate_keys(staging, written["dim_year"], written["dim_location"],
-                                      written["dim_indicator"])
+    resolved = resolve_staged_keys(staging, written["dim_year"], written["dim_indicator"])
     return resolved.select("dim_year_id", "dim_indicator_id", "dim_location_id", "value")
 
 
@@ -321,9 +346,11 @@ def refresh_dimensions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _all_upserts(spark: SparkSession, root: str) -> tuple[dict, dict]:
+    """The stored dimensions and their upserts, for reports: nothing is loaded, so an income
+    row that names no area is no failure here."""
     masters = load_masters(spark, root)
     stored = stored_dimensions(spark, root)
-    return stored, upsert_dimensions(stored, dimension_sources(masters))
+    return stored, upsert_dimensions(stored, dimension_sources(masters, check=False))
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

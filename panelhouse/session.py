@@ -18,10 +18,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "panelhouse",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app_name: str = "panelhouse",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app_name)
-    conf = {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **(extra or {})}
+    """A session with the recommended settings. Without ``master`` or ``shuffle_partitions``,
+    the deployment's own settings hold."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    conf = {**RECOMMENDED_CONF, **(extra or {})}
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     for key, value in conf.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -15,6 +15,7 @@ import tempfile
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,11 @@ _MANIFEST_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("format", T.StringType()),
 ])
+# Text survives a CSV file exactly: blanks, quotes, line breaks, and empty text beside null.
+CSV_OPTIONS = {
+    "header": True, "escape": '"', "nullValue": "\\N", "emptyValue": "", "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
 
 
 def workspace_dir(spark: SparkSession) -> str:
@@ -81,9 +87,7 @@ class Run:
         writer_df = df.coalesce(1) if single_file else df
         writer = writer_df.write.mode("errorifexists")
         if fmt == "csv":
-            # Text is kept exactly: no trimming of leading or trailing blanks.
-            writer = (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
-                      .option("ignoreTrailingWhiteSpace", False))
+            writer = writer.options(**CSV_OPTIONS, quoteAll=True)
         writer.format(fmt).save(out)
         self.written[table] = (out, fmt)
         return out
@@ -115,7 +119,7 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(schema)
         if fmt == "csv":
-            reader = reader.option("header", True)
+            reader = reader.options(**CSV_OPTIONS, multiLine=True)
         return reader.format(fmt).load(path)
 
     def published(self) -> DataFrame:
@@ -126,8 +130,10 @@ class TableStore:
         try:
             rows = (self.published().where(F.col("table_name") == table)
                     .orderBy(F.col("run_id").desc()).limit(1).collect())
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
         return (rows[0]["path"], rows[0]["format"]) if rows else None
 
     def read_current(self, table: str, schema: T.StructType | None = None) -> DataFrame | None:

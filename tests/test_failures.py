@@ -67,7 +67,7 @@ def test_graded_load_fails_and_publishes_nothing(spark, scratch, tmp_path, fault
     with pytest.raises(LoadCheckError) as err:
         warehouse.load_graded(spark, tables, store)
     assert err.value.check == check
-    assert store.current_path("fact_it_ecosystem") is None
+    assert store.current_path("fact_graded") is None
     assert store.current_path("dim_year") is None
 
 
@@ -90,7 +90,7 @@ def test_duplicate_grid_key_stops_ranked_load(spark, scratch, tmp_path):
     with pytest.raises(LoadCheckError) as err:
         warehouse.load_ranked(spark, tables, store)
     assert err.value.check in {"grid_key_not_unique", "unreadable_cell"}
-    assert store.current_path("fact_digital_equity") is None
+    assert store.current_path("fact_ranked") is None
 
 
 def test_text_stored_year_fails(spark, scratch, tmp_path):

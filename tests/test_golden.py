@@ -78,6 +78,36 @@ def test_ranked_load(spark, golden, scratch):
     assert csv == COMPUTED_THRESHOLDS
 
 
+def test_load_continues_from_published_dimensions(spark, golden, scratch):
+    store = TableStore(spark, scratch)
+    rows = golden_rows()
+    rows["area_master"] = rows["area_master"][1:] + rows["area_master"][:1]
+    rows["year_master"] = rows["year_master"][::-1]
+    before = warehouse.load_graded(spark, golden, store,
+                                   stored=warehouse.published_dimensions(spark, golden, store)).dimensions
+    # New first rows in each master would take the first ids if the load started afresh.
+    rows["area_master"] = [(0, "7", "East", "province", "1", "Upper"), *rows["area_master"]]
+    rows["year_master"] = [(0, "2017", "early"), *rows["year_master"]]
+    rows["indicator_master"] = [(0, "I0", "New", "C1", "Access", "S1", "Sub", "2", "Province", "%", 1.0, 1.0, 1.0),
+                                *rows["indicator_master"]]
+    grown = write_tables(spark, f"{scratch}/grown", rows)
+    after = warehouse.load_graded(spark, grown, store,
+                                  stored=warehouse.published_dimensions(spark, grown, store)).dimensions
+    for name in before:
+        old, new = ({r[1]: r[0] for r in d[name].collect()} for d in (before, after))
+        assert len(new) == len(old) + 1
+        assert old.items() <= new.items()
+
+
+def test_thresholds_file_keeps_texts(spark, scratch):
+    texts = ["two\nlines", "a \"quoted\" word", "", None, " blanks ", "back\\slash, comma", "return\r\nline", "\\"]
+    rows = golden_rows()
+    rows["indicator_master"] += [(10 + i, f"X{i}", t, *["c"] * 6, "%", None, None, None) for i, t in enumerate(texts)]
+    got = warehouse.export_indicator_thresholds_job(spark, write_tables(spark, f"{scratch}/in", rows)).collect()
+    assert len(got) == len(rows["indicator_master"])
+    assert [r["indicator_name"] for r in sorted(got, key=lambda r: r["row_no"])][2:] == texts
+
+
 def test_rerun_publishes_the_same_tables(spark, golden, scratch):
     store = TableStore(spark, scratch)
     first = warehouse.load_graded(spark, golden, store)
@@ -85,6 +115,6 @@ def test_rerun_publishes_the_same_tables(spark, golden, scratch):
     for name in first.dimensions:
         assert sorted(first.dimensions[name].collect()) == sorted(second.dimensions[name].collect())
     assert sorted(first.fact.collect(), key=str) == sorted(second.fact.collect(), key=str)
-    current = store.read_current("fact_it_ecosystem")
+    current = store.read_current("fact_graded")
     assert current.count() == 36
-    assert store.current_path("fact_it_ecosystem")[0] == second.run.path("fact_it_ecosystem")
+    assert store.current_path("fact_graded")[0] == second.run.path("fact_graded")

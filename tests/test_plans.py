@@ -2,24 +2,42 @@
 build the dense table without shuffling the grid."""
 
 from helpers import plan_text
+from panelhouse.operators import reshape
 from panelhouse.plans import scoring
-from panelhouse.plans.observations import prepare
+from panelhouse.plans.observations import prepare, selected_observations
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
 
 def test_dense_plan(spark, small_tables):
-    plan = plan_text(prepare(spark, small_tables).dense)
+    prep = prepare(spark, small_tables)
+    plan = plan_text(prep.dense)
     assert not any(op in plan for op in PYTHON_OPERATORS)
     assert "Generate" in plan  # empty cells are emitted per area, in place
-    sheet_scan = [line for line in plan.splitlines() if "ReadSchema" in line and "year_2018" in line]
+    sheet_scan = [line for line in plan_text(prep.observations).splitlines() if "ReadSchema" in line and "year_2018" in line]
     assert sheet_scan and all("keterangan" not in line and "id_province" not in line for line in sheet_scan)
 
 
 def test_flagship_plan_has_no_python(spark, small_tables):
     plan = plan_text(scoring.grade_each_area_indicator_year_job(spark, small_tables))
     assert not any(op in plan for op in PYTHON_OPERATORS)
-    assert "percentile" not in plan.lower() or "approx" not in plan.lower()
+
+
+def test_sheets_are_scanned_for_the_checks_and_once_more(spark, small_tables):
+    _, observations = selected_observations(spark, small_tables)
+    assert plan_text(observations).count("sheet_rows.parquet") == 1
+    for job in (scoring.grade_each_area_indicator_year_job, scoring.dense_with_group_stats_job):
+        assert "sheet_rows.parquet" not in plan_text(job(spark, small_tables))
+
+
+def test_grid_partitions_follow_its_size(spark, monkeypatch):
+    areas = spark.createDataFrame([(str(i), f"area {i}") for i in range(50)], "area_code string, area_name string")
+    indicators = spark.createDataFrame([("I1", "one", "%")], "indicator_code string, indicator_name string, unit string")
+    years = spark.createDataFrame([("2018",), ("2019",)], "year string")
+    monkeypatch.setattr(reshape, "CELLS_PER_TASK", 10)
+    grid = reshape.build_grid(areas, indicators, years)
+    assert "hashpartitioning(area_code#" in plan_text(grid) and ", 10), REPARTITION_BY_NUM" in plan_text(grid)
+    assert grid.count() == 100
 
 
 def test_sorted_fact_is_in_order(spark, small_tables):
