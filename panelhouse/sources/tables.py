@@ -56,8 +56,15 @@ SCHEMAS: dict[str, T.StructType] = {
         ("area_type_id", S), ("area_type_name", S), ("unit", S),
     ),
     "wh_dim_year": _schema(("id", L), ("year", S), ("note", S)),
+    # Log of loads, and the staging and fact rows with a value that the last one published.
+    "wh_load": _schema(("load_id", L), ("started_at", T.TimestampType()), ("finished_at", T.TimestampType()),
+                       ("status", S)),
+    "wh_staging": _schema(("area_code", S), ("indicator_code", S), ("year", S), ("value", D)),
+    "wh_fact": _schema(("dim_year_id", L), ("dim_indicator_id", L), ("dim_location_id", L), ("value", D),
+                       ("relative_value", S)),
 }
 
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
