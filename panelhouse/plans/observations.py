@@ -140,8 +140,8 @@ def validate_selected_rows(wide: DataFrame, areas: DataFrame, indicators: DataFr
         raise LoadCheckError(check, [f"{found['all']} rows", tuple(found["sample"])])
 
 
-def prepare(spark: SparkSession, root: str, validate: bool = True) -> Prepared:
-    """Read, check and shape the observations under ``root``; see the module docstring."""
+def checked_observations(spark: SparkSession, root: str, validate: bool = True) -> Prepared:
+    """``prepare`` with ``matched`` not yet written, for jobs that read a part of it once."""
     wide, observations = selected_observations(spark, root)
     masters = load_masters(spark, root)
     areas = area_members(masters.area)
@@ -149,8 +149,13 @@ def prepare(spark: SparkSession, root: str, validate: bool = True) -> Prepared:
     years = year_members(masters.year)
     if validate:
         validate_selected_rows(wide, areas, indicators, years)
-    matched = materialize(matched_observations(observations, areas, indicators, years))
-    return Prepared(wide, observations, masters, matched)
+    return Prepared(wide, observations, masters, matched_observations(observations, areas, indicators, years))
+
+
+def prepare(spark: SparkSession, root: str, validate: bool = True) -> Prepared:
+    """Read, check and shape the observations under ``root``; see the module docstring."""
+    checked = checked_observations(spark, root, validate)
+    return checked._replace(matched=materialize(checked.matched))
 
 
 def typed_observations(spark: SparkSession, root: str, validate: bool = True) -> DataFrame:
