@@ -108,3 +108,28 @@ def test_approx_positions_within_one_point_for_small_groups(spark, population):
             continue
         exact = (_brute_rank(values, r["value"]) - 1) / (len(values) - 1) * 100
         assert abs(r["q_position"] - exact) <= 1.0
+
+
+def test_value_that_holds_half_a_group_is_joined_in_several_tasks(spark):
+    """A value such as 0 or 100 can hold much of an indicator; adaptive execution splits it."""
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {key: spark.conf.get(key, None) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        rows = spark.range(0, 400_000, 1, 8).select(
+            F.lit("I1").alias("g"), F.when(F.col("id") % 2 == 0, 0.0).otherwise(F.col("id").cast("double")).alias("value"),
+            F.sha2(F.col("id").cast("string"), 256).alias("label"))
+        positions = ranking.percent_positions(rows, ["g"])
+        assert positions.where("value = 0 and rank = 1").count() == 200_000
+        positions.collect()
+        assert "skew=true" in positions._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
