@@ -9,7 +9,9 @@ change, so a rerun on the result returns the same table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -189,3 +191,12 @@ def attribute_diff(stored: DataFrame, upserted: DataFrame, spec: DimensionSpec)
             .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
             .select(F.lit(spec.name).alias("dimension"), "business_key", "column_name", "old_value",
                     "new_value"))
+
+
+def keys_by_load(versions: Sequence[DataFrame], spec: DimensionSpec) -> DataFrame:
+    """(dimension, business_key, id, added_by) for the last of successive versions of a
+    dimension; ``added_by`` is the number of the first version that holds the key, from 0."""
+    held = reduce(DataFrame.unionByName, [v.select(spec.key, F.lit(i).alias("_in")) for i, v in enumerate(versions)])
+    first = held.groupBy(spec.key).agg(F.min("_in").alias("added_by"))
+    return versions[-1].select(spec.key, "id").join(first, spec.key).select(
+        F.lit(spec.name).alias("dimension"), F.col(spec.key).alias("business_key"), "id", "added_by")

@@ -311,17 +311,22 @@ def prepare_observations_job(spark: SparkSession, root: str) -> DataFrame:
     return stage_roundtrip_job(spark, root)
 
 
-def refresh(spark: SparkSession, root: str, names: tuple[str, ...]) -> tuple[dict, dict]:
-    masters = load_masters(spark, root, check=_keys_used(names))
-    sources = dimension_sources(masters, check="dim_location" in names)
-    stored = stored_dimensions(spark, root, names)
+def publish_dimensions(store: TableStore, stored: dict[str, DataFrame], sources: dict[str, DataFrame],
+                       names: tuple[str, ...] = ("dim_year", "dim_location", "dim_indicator")) -> tuple[dict, dict]:
+    """Upsert ``sources`` into ``stored`` and publish the result: (upserted, as read back)."""
     upserted = upsert_dimensions(stored, sources, names)
-    run = store_for(spark).new_run()
+    run = store.new_run()
     written = write_dimensions(run, upserted)
     run.publish()
     return upserted, written
 
 
+def refresh(spark: SparkSession, root: str, names: tuple[str, ...]) -> tuple[dict, dict]:
+    masters = load_masters(spark, root, check=_keys_used(names))
+    sources = dimension_sources(masters, check="dim_location" in names)
+    return publish_dimensions(store_for(spark), stored_dimensions(spark, root, names), sources, names)
+
+
 def upsert_dim_year_job(spark: SparkSession, root: str) -> DataFrame:
     """Type 1 upsert of the year master into the stored year dimension."""
     return refresh(spark, root, ("dim_year",))[1]["dim_year"]
