@@ -5,7 +5,8 @@ of one kind under the same parent count as one node, as in a list. Then, for eac
 
 1. Its most frequent tree is the reference, and every other tree is aligned with it by simple
    tree matching.
-2. A node whose text is the same on nearly all pages belongs to the template.
+2. A node whose text is the same on nearly all pages belongs to the template. So does a single
+   block that nearly all pages have in the same node, such as a menu beside the text.
 3. The other nodes are slots. Those in navigation, headers, footers, sidebars, notices,
    adverts, forms and comments, by tag or by class and id, are not content. What lies in an
    article is content if the page has one; otherwise all slots left are.
@@ -141,7 +142,7 @@ def content_nodes(tree: str, template: set[int]) -> list[bool]:
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        trees, nodes, texts, seen, digests = [], [], [], [], []
+        trees, nodes, texts, marks, seen, digests = [], [], [], [], [], []
         for source in batch.column("html"):
             tree, at, blocks = read_page(source.as_py() or "")
             by_node: dict[int, xxhash.xxh64] = {}
@@ -150,12 +151,14 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trees.append(tree)
             nodes.append(at)
             texts.append(blocks)
+            marks.append([xxhash.xxh64_intdigest(text) - 2**63 for text in blocks])
             seen.append(list(by_node))
             digests.append([h.intdigest() - 2**63 for h in by_node.values()])
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in ("page_id", "url", "host")), pa.array(trees, pa.string()), pa.array(nodes, pa.list_(pa.int32())),
-             pa.array(texts, pa.list_(pa.string())), pa.array(seen, pa.list_(pa.int32())), pa.array(digests, pa.list_(pa.int64()))],
-            names=["page_id", "url", "host", "tree", "nodes", "texts", "seen", "digests"])
+             pa.array(texts, pa.list_(pa.string())), pa.array(marks, pa.list_(pa.int64())), pa.array(seen, pa.list_(pa.int32())),
+             pa.array(digests, pa.list_(pa.int64()))],
+            names=["page_id", "url", "host", "tree", "nodes", "texts", "marks", "seen", "digests"])
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,12 +171,9 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept = []
-        for tree, partners, template in zip(*(batch.column(c) for c in ("tree", "partners", "template"))):
-            same = set(template.as_py() or ())
-            kept.append(content_nodes(tree.as_py(), {a for a, b in partners.as_py() if b in same}))
-        yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("tree"), pa.array(kept, pa.list_(pa.bool_()))],
-                                         names=["host", "tree", "content"])
+        kept = [content_nodes(tree.as_py(), set(template.as_py() or ())) for tree, template in zip(batch.column("tree"), batch.column("template"))]
+        yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("tree"), pa.array(kept, pa.list_(pa.bool_())), batch.column("repeated")],
+                                         names=["host", "tree", "content", "repeated"])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -185,21 +185,34 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     read = written(pages.select("page_id", F.col("url").cast("string").alias("url"), host.alias("host"), "html").mapInArrow(
-        _read, "page_id long, url string, host string, tree string, nodes array<int>, texts array<string>, seen array<int>, digests array<long>"))
+        _read, "page_id long, url string, host string, tree string, nodes array<int>, texts array<string>, marks array<long>, seen array<int>, digests array<long>"))
     trees = read.groupBy("host", "tree").count()
     references = trees.groupBy("host").agg(F.max_by("tree", F.struct("count", "tree")).alias("reference"))
     aligned = stored(trees.join(references, "host").mapInArrow(_align, "host string, tree string, partners map<int, int>"))
     # Copies of a page say nothing about the template, so each different page counts once.
-    slots = (read.select("host", "tree", "seen", "digests").distinct().join(aligned, ["host", "tree"])
-             .select("host", "partners", F.inline(F.arrays_zip("seen", "digests")))
-             .select("host", F.element_at("partners", F.col("seen")).alias("node"), "digests").where("node is not null"))
-    texts = slots.groupBy("host", "node", "digests").count().groupBy("host", "node").agg(
-        F.sum("count").alias("pages"), F.max("count").alias("same"))
-    template = (texts.where((F.col("pages") >= LEAST_PAGES) & (F.col("same") >= F.col("pages") * TEMPLATE_SHARE))
-                .groupBy("host").agg(F.collect_list("node").alias("template")))
+    different = read.select("host", "tree", "nodes", "marks", "seen", "digests").distinct().join(aligned, ["host", "tree"])
+
+    def counted(nodes: str, digests: str) -> DataFrame:
+        """How many different pages have a text in a slot, which is a node of the reference."""
+        found = F.array_distinct(F.arrays_zip(F.col(nodes).alias("node"), F.col(digests).alias("digest")))
+        found = different.select("host", "partners", F.inline(found))
+        return (found.select("host", F.element_at("partners", F.col("node")).alias("slot"), "digest").where("slot is not null")
+                .groupBy("host", "slot", "digest").count())
+
+    slots = stored(counted("seen", "digests").groupBy("host", "slot").agg(F.sum("count").alias("pages"), F.max("count").alias("same"))
+                   .where(F.col("pages") >= LEAST_PAGES))
+    repeated = (counted("nodes", "marks").where(F.col("count") >= LEAST_PAGES * TEMPLATE_SHARE).join(slots, ["host", "slot"])
+                .where(F.col("count") >= F.col("pages") * TEMPLATE_SHARE).groupBy("host", "slot").agg(F.collect_list("digest").alias("blocks")))
+    # Each tree gets what concerns its own nodes, however much its host repeats elsewhere.
+    aligned = aligned.withColumn("layout", F.xxhash64("tree"))
+    known = aligned.select("host", "layout", F.explode("partners").alias("node", "slot")).join(slots.join(repeated, ["host", "slot"], "left"), ["host", "slot"])
+    known = known.groupBy("host", "layout").agg(
+        F.collect_list(F.when(F.col("same") >= F.col("pages") * TEMPLATE_SHARE, F.col("node"))).alias("template"),
+        F.map_from_entries(F.collect_list(F.when(F.col("blocks").isNotNull(), F.struct("node", "blocks")))).alias("repeated"))
     # Written, this table has a known size, and if it is small the pages need no shuffle.
-    content = written(aligned.join(template, "host", "left").mapInArrow(_decide, "host string, tree string, content array<boolean>"))
-    blocks = F.expr("filter(texts, (t, i) -> content[nodes[i]])")
+    content = written(aligned.join(known, ["host", "layout"], "left").select("host", "tree", "template", "repeated").mapInArrow(
+        _decide, "host string, tree string, content array<boolean>, repeated map<int, array<long>>"))
+    blocks = F.expr("filter(texts, (t, i) -> content[nodes[i]] and not coalesce(array_contains(repeated[nodes[i]], marks[i]), false))")
     return read.join(content, ["host", "tree"]).select("page_id", "url", F.array_join(blocks, "\n").alias("text"))
 
 
