@@ -41,7 +41,10 @@ ASIDE_TAGS = frozenset("nav header footer aside form menu dialog button fieldset
 ASIDE_WORDS = frozenset("ad ads adv advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies "
                         "footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion related "
                         "replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
-ARTICLE = re.compile(r"(?:article|main)\b|.*[.](?:article|main|post|entry|story)\b")
+ARTICLE = re.compile(r"(?:article|main)\b|.*[.](?:.*-)?(?:article|main|post|entry|story)\b")
+ARTICLE_NAMES = frozenset("article main post entry story".split())
+#: In a compound name such as with-sidebar, these say what else the page has.
+BESIDE = frozenset("with without has no".split())
 #: A text that this share of at least so many pages repeat belongs to the template.
 TEMPLATE_SHARE, LEAST_PAGES = 0.9, 5
 
@@ -80,7 +83,7 @@ def read_page(source: str) -> tuple[str, list[int], list[str]]:
         if tag == "hr":
             continue
         names = " ".join(next(filter(None, n), "") for n in NAMED.findall(m[4])).lower()
-        label = ".".join([tag, *re.findall(r"[^\W\d_]+", names)])
+        label = ".".join([tag, *filter(None, ("-".join(re.findall(r"[^\W\d_]+", name)) for name in names.split()))])
         parent = path[-1][1] if path else 0
         node = children[parent].get(label)
         if node is None:
@@ -126,18 +129,44 @@ def align(tree: str, reference: str) -> dict[int, int]:
     return dict(match(0, 0))
 
 
-def content_nodes(tree: str, template: set[int]) -> list[bool]:
-    """Which nodes of a tree hold content, given those that belong to the template."""
+def content_nodes(tree: str, template: set[int], varied: set[int]) -> list[bool]:
+    """Which nodes of a tree hold content, given those that belong to the template and those
+    whose text varies.
+
+    A whole name such as sidebar always sets a node aside. A compound one such as
+    content-sidebar does so unless the node is an article, holds the page's main element, or
+    no varying text would be left.
+    """
     labels, children = read_tree(tree)
-    inside, aside = [False] * len(labels), [False] * len(labels)
-    for parent, below in enumerate(children):
-        for node in below:
-            tag, *names = labels[node].split(".")
-            inside[node] = inside[parent] or bool(ARTICLE.match(labels[node]))
-            heading = tag == "header" and inside[parent]
-            aside[node] = aside[parent] or tag in ASIDE_TAGS and not heading or bool(ASIDE_WORDS & set(names)) and tag not in ("html", "body")
-    article = any(i and not a for i, a in zip(inside, aside))
-    return [not aside[n] and n not in template and (inside[n] or not article) for n in range(len(labels))]
+    names = [label.split(".") for label in labels]
+    main = ["main" in n for n in names]
+    for node in reversed(range(len(labels))):
+        main[node] = main[node] or any(main[n] for n in children[node])
+
+    def is_aside(node: int, compounds: bool) -> bool:
+        tag, *given = names[node]
+        if tag in ("html", "body"):
+            return False
+        if not ASIDE_WORDS.isdisjoint(given):
+            return True
+        if not compounds or main[node] or tag == "article" or not ARTICLE_NAMES.isdisjoint(given):
+            return False
+        words = [set(name.split("-")) for name in given]
+        return any(w & ASIDE_WORDS and not w & BESIDE for w in words)
+
+    def kept(compounds: bool) -> list[bool]:
+        inside, aside = [False] * len(labels), [False] * len(labels)
+        for parent, below in enumerate(children):
+            for node in below:
+                inside[node] = inside[parent] or bool(ARTICLE.match(labels[node]))
+                tag = names[node][0]
+                heading = tag == "header" and inside[parent]
+                aside[node] = aside[parent] or tag in ASIDE_TAGS and not heading or is_aside(node, compounds)
+        article = any(i and not a for i, a in zip(inside, aside))
+        return [not aside[n] and n not in template and (inside[n] or not article) for n in range(len(labels))]
+
+    content = kept(True)
+    return content if not varied or any(content[n] for n in varied) else kept(False)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +200,8 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        kept = [content_nodes(tree.as_py(), set(template.as_py() or ())) for tree, template in zip(batch.column("tree"), batch.column("template"))]
+        kept = [content_nodes(tree.as_py(), set(template.as_py() or ()), set(varied.as_py() or ()))
+                for tree, template, varied in zip(*(batch.column(c) for c in ("tree", "template", "varied")))]
         yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("tree"), pa.array(kept, pa.list_(pa.bool_())), batch.column("repeated")],
                                          names=["host", "tree", "content", "repeated"])
 
@@ -206,11 +236,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     # Each tree gets what concerns its own nodes, however much its host repeats elsewhere.
     aligned = aligned.withColumn("layout", F.xxhash64("tree"))
     known = aligned.select("host", "layout", F.explode("partners").alias("node", "slot")).join(slots.join(repeated, ["host", "slot"], "left"), ["host", "slot"])
+    constant = F.col("same") >= F.col("pages") * TEMPLATE_SHARE
     known = known.groupBy("host", "layout").agg(
-        F.collect_list(F.when(F.col("same") >= F.col("pages") * TEMPLATE_SHARE, F.col("node"))).alias("template"),
+        F.collect_list(F.when(constant, F.col("node"))).alias("template"), F.collect_list(F.when(~constant, F.col("node"))).alias("varied"),
         F.map_from_entries(F.collect_list(F.when(F.col("blocks").isNotNull(), F.struct("node", "blocks")))).alias("repeated"))
     # Written, this table has a known size, and if it is small the pages need no shuffle.
-    content = written(aligned.join(known, ["host", "layout"], "left").select("host", "tree", "template", "repeated").mapInArrow(
+    content = written(aligned.join(known, ["host", "layout"], "left").select("host", "tree", "template", "varied", "repeated").mapInArrow(
         _decide, "host string, tree string, content array<boolean>, repeated map<int, array<long>>"))
     blocks = F.expr("filter(texts, (t, i) -> content[nodes[i]] and not coalesce(array_contains(repeated[nodes[i]], marks[i]), false))")
     return read.join(content, ["host", "tree"]).select("page_id", "url", F.array_join(blocks, "\n").alias("text"))
