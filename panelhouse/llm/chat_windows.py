@@ -1,8 +1,9 @@
 """Conversations as training windows of limited length.
 
-A conversation's turns are laid end to end, and running sums of their tokens say in which
-window each turn is a target. Windows begin and end with whole turns. Each repeats the system
-turn and the last turns before it, as far as ``history`` tokens go. Only the assistant's turns
+A conversation's turns are laid end to end and cut into stripes of equal length by running sums
+of their tokens. The turns within a stripe are the targets of one window, and a turn that
+crosses a stripe's end has a window of its own. Each window repeats the system turn and the last
+turns before it, as far as ``history`` tokens and the budget go. Only the assistant's turns
 count for the loss, each in the one window where it is a target.
 
 A turn is written as ``<s>role``, a line break, its text and ``</s>``. Inside roles and texts
@@ -33,33 +34,45 @@ def chat_windows(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY)
     that are no targets) and ``loss`` (start, from 1, and length of the text under the loss).
 
     The opening system turn is in every window. Tokens are words and a turn's two marks. A
-    window holds at most ``budget`` tokens besides the system turn and the turn it ends with.
+    window holds at most ``budget`` tokens, all repeated turns included. Only a turn that is too
+    long for that beside the system turn exceeds it, and its window repeats nothing else.
     Null roles and texts count as empty. Turns with equal numbers are ordered by role and text.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     rows = turns.select("conv_id", "turn", *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")))
     rows = rows.withColumn("seq", F.row_number().over(order))
     opening = (F.col("seq") == 1) & (F.col("role") == "system")
-    tokens = F.when(opening, 0).otherwise(F.regexp_count("text", F.lit(WORD)) + 2)
-    rows = rows.withColumn("opening", opening).withColumn("tokens", tokens)
+    tokens = F.regexp_count("text", F.lit(WORD)) + 2
     whole = Window.partitionBy("conv_id")
+    rows = rows.withColumn("opening", opening).withColumn("tokens", tokens)
+    rows = rows.withColumn("room", budget - F.coalesce(F.max(F.when(F.col("opening"), F.col("tokens"))).over(whole), F.lit(0)))
+    rows = rows.withColumn("tokens", F.when(F.col("opening"), 0).otherwise(F.col("tokens")))
     rows = rows.withColumn("upto", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    rows = rows.withColumn("stripe", F.floor((F.col("upto") - F.col("tokens")) / (budget - history)))
-    rows = rows.withColumn("window", F.dense_rank().over(whole.orderBy("stripe")))
+    rows = rows.withColumn("since", F.col("upto") - F.col("tokens"))
+    # A long system turn leaves less room, which history gives up first.
+    stripe = F.greatest(F.col("room") - history, F.floor(F.col("room") / 2), F.lit(1))
+    first, final = F.floor(F.col("since") / stripe), F.floor((F.col("upto") - 1) / stripe)
+    rows = rows.withColumn("part", 2 * first + (final > first).cast("int"))
+    # The system turn is a target beside the turn that follows it.
+    rows = rows.withColumn("part", F.when(F.col("opening"), F.coalesce(F.lead("part").over(order), F.lit(0))).otherwise(F.col("part")))
+    rows = rows.withColumn("window", F.dense_rank().over(whole.orderBy("part")))
     rows = rows.withColumn("last", F.max("window").over(whole))
-    rows = rows.withColumn("closes", F.max("upto").over(Window.partitionBy("conv_id", "window")))
 
-    # The windows that hold a turn: its own, and later ones that repeat it.
-    recent = (F.col("closes") - F.col("upto") + F.col("tokens") <= history) & (F.col("window") < F.col("last"))
-    until = F.when(F.col("opening"), F.col("last")).when(recent, F.col("window") + 1).otherwise(F.col("window"))
+    # The windows that may hold a turn: its own, and later ones that begin within its reach.
+    reach = F.max("window").over(whole.orderBy("since").rangeBetween(0, history))
+    until = F.when(F.col("opening"), F.col("last")).otherwise(reach)
     text = escape(F.col("text"))
     head = F.concat(F.lit("<s>"), F.replace(escape(F.col("role")), F.lit("\n"), F.lit("\\n")), F.lit("\n"))
-    placed = rows.select("conv_id", "seq", "role", F.col("window").alias("own"), head.alias("head"), text.alias("body"),
-                         F.explode(F.sequence("window", until)).alias("window"))
+    rows = rows.withColumn("until", until)
+    placed = rows.select("conv_id", "seq", "role", "opening", "since", "upto", "room", F.col("window").alias("own"), head.alias("head"),
+                         text.alias("body"), F.explode(F.sequence("window", "until")).alias("window"))
+    placed = placed.withColumn("target", F.col("own") == F.col("window"))
+    closes = F.max(F.when(F.col("target"), F.col("upto"))).over(Window.partitionBy("conv_id", "window"))
+    placed = placed.withColumn("closes", closes).where(F.col("target") | F.col("opening") | (F.col("closes") - F.col("since") <= F.col("room")))
     placed = placed.withColumn("piece", F.concat("head", "body", F.lit("</s>")))
     before = Window.partitionBy("conv_id", "window").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.char_length("piece")).over(before), F.lit(0)) + F.char_length("head") + 1
-    placed = placed.withColumn("start", start).withColumn("target", F.col("own") == F.col("window"))
+    placed = placed.withColumn("start", start)
     span = F.struct(F.col("start").cast("int").alias("start"), F.char_length("body").alias("length"))
     grouped = placed.groupBy("conv_id", "window").agg(
         F.array_sort(F.collect_list(F.struct("seq", "piece"))).alias("pieces"),
