@@ -4,7 +4,8 @@ Pages of a host come from few templates. A page is read as a tree of blocks, in
 of one kind under the same parent count as one node, as in a list. Then, for each host:
 
 1. Its most frequent tree is the reference, and every other tree is aligned with it by simple
-   tree matching.
+   tree matching. Nodes without a partner are known by their path from the root, so layouts
+   that are rarer on the host have slots of their own.
 2. A node whose text is the same on nearly all pages belongs to the template. So does a single
    block that nearly all pages have in the same node, such as a menu beside the text.
 3. The other nodes are slots. Those in navigation, headers, footers, sidebars, notices,
@@ -32,7 +33,7 @@ from panelhouse.llm.lineage import stored, written
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|textarea|select|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)""", re.DOTALL | re.IGNORECASE)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr meta link".split())
 #: Elements that end when one of the same kind or a block begins.
@@ -45,10 +46,23 @@ ARTICLE = re.compile(r"(?:article|main)\b|.*[.](?:.*-)?(?:article|main|post|entr
 ARTICLE_NAMES = frozenset("article main post entry story".split())
 #: In a compound name such as with-sidebar, these say what else the page has.
 BESIDE = frozenset("with without has no".split())
+#: Elements whose ids are mostly anchors made from their own text. As labels, those would make
+#: every heading the constant text of its own node.
+ANCHORED = LOOSE | {"section"}
 #: A text that this share of at least so many pages repeat belongs to the template.
 TEMPLATE_SHARE, LEAST_PAGES = 0.9, 5
 
 
+def read_names(tag: str, attributes: str) -> Iterator[str]:
+    """The names that class, id and role give an element, without digits."""
+    for attribute, *values in NAMED.findall(attributes):
+        for name in "".join(values).lower().split():
+            words = re.findall(r"[^\W\d_]+", name)
+            anchor = attribute.lower() == "id" and tag in ANCHORED and (ASIDE_WORDS | ARTICLE_NAMES).isdisjoint(words)
+            if words and not anchor:
+                yield "-".join(words)
+
+
 def read_page(source: str) -> tuple[str, list[int], list[str]]:
     """A page's tree, written as ``parent:label`` for each node, and its blocks of text with
     the node that each is in."""
@@ -82,8 +96,7 @@ def read_page(source: str) -> tuple[str, list[int], list[str]]:
             path.pop()
         if tag == "hr":
             continue
-        names = " ".join(next(filter(None, n), "") for n in NAMED.findall(m[4])).lower()
-        label = ".".join([tag, *filter(None, ("-".join(re.findall(r"[^\W\d_]+", name)) for name in names.split()))])
+        label = ".".join([tag, *read_names(tag, m[4])])
         parent = path[-1][1] if path else 0
         node = children[parent].get(label)
         if node is None:
@@ -129,6 +142,18 @@ def align(tree: str, reference: str) -> dict[int, int]:
     return dict(match(0, 0))
 
 
+def slots_of(tree: str, reference: str) -> dict[int, int]:
+    """The slot of each node of ``tree``: its partner in ``reference``, or else a negative
+    number that stands for its path."""
+    labels, children = read_tree(tree)
+    partners = align(tree, reference)
+    paths = [0] * len(labels)
+    for parent, below in enumerate(children):
+        for node in below:
+            paths[node] = xxhash.xxh64_intdigest(f"{paths[parent]} {labels[node]}")
+    return {node: partners.get(node, -1 - (path >> 1)) for node, path in enumerate(paths)}
+
+
 def content_nodes(tree: str, template: set[int], varied: set[int]) -> list[bool]:
     """Which nodes of a tree hold content, given those that belong to the template and those
     whose text varies.
@@ -192,10 +217,10 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs = [align(a.as_py(), b.as_py()) for a, b in zip(batch.column("tree"), batch.column("reference"))]
+        pairs = [slots_of(a.as_py(), b.as_py()) for a, b in zip(batch.column("tree"), batch.column("reference"))]
         yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("tree"),
-                                          pa.array([list(p.items()) for p in pairs], pa.map_(pa.int32(), pa.int32()))],
-                                         names=["host", "tree", "partners"])
+                                          pa.array([list(p.items()) for p in pairs], pa.map_(pa.int32(), pa.int64()))],
+                                         names=["host", "tree", "slots"])
 
 
 def _decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,15 +243,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
         _read, "page_id long, url string, host string, tree string, nodes array<int>, texts array<string>, marks array<long>, seen array<int>, digests array<long>"))
     trees = read.groupBy("host", "tree").count()
     references = trees.groupBy("host").agg(F.max_by("tree", F.struct("count", "tree")).alias("reference"))
-    aligned = stored(trees.join(references, "host").mapInArrow(_align, "host string, tree string, partners map<int, int>"))
+    aligned = stored(trees.join(references, "host").mapInArrow(_align, "host string, tree string, slots map<int, long>"))
     # Copies of a page say nothing about the template, so each different page counts once.
     different = read.select("host", "tree", "nodes", "marks", "seen", "digests").distinct().join(aligned, ["host", "tree"])
 
     def counted(nodes: str, digests: str) -> DataFrame:
-        """How many different pages have a text in a slot, which is a node of the reference."""
+        """How many different pages have each text in each slot."""
         found = F.array_distinct(F.arrays_zip(F.col(nodes).alias("node"), F.col(digests).alias("digest")))
-        found = different.select("host", "partners", F.inline(found))
-        return (found.select("host", F.element_at("partners", F.col("node")).alias("slot"), "digest").where("slot is not null")
+        found = different.select("host", "slots", F.inline(found))
+        return (found.select("host", F.element_at("slots", F.col("node")).alias("slot"), "digest")
                 .groupBy("host", "slot", "digest").count())
 
     slots = stored(counted("seen", "digests").groupBy("host", "slot").agg(F.sum("count").alias("pages"), F.max("count").alias("same"))
@@ -235,7 +260,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 .where(F.col("count") >= F.col("pages") * TEMPLATE_SHARE).groupBy("host", "slot").agg(F.collect_list("digest").alias("blocks")))
     # Each tree gets what concerns its own nodes, however much its host repeats elsewhere.
     aligned = aligned.withColumn("layout", F.xxhash64("tree"))
-    known = aligned.select("host", "layout", F.explode("partners").alias("node", "slot")).join(slots.join(repeated, ["host", "slot"], "left"), ["host", "slot"])
+    known = aligned.select("host", "layout", F.explode("slots").alias("node", "slot")).join(slots.join(repeated, ["host", "slot"], "left"), ["host", "slot"])
     constant = F.col("same") >= F.col("pages") * TEMPLATE_SHARE
     known = known.groupBy("host", "layout").agg(
         F.collect_list(F.when(constant, F.col("node"))).alias("template"), F.collect_list(F.when(~constant, F.col("node"))).alias("varied"),
