@@ -31,7 +31,7 @@ from panelhouse.llm.lineage import stored, written
 #: Markup, in the order in which it is looked for: comments, elements whose content is no
 #: text, declarations, and tags.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head|textarea|select|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|textarea|select|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)""", re.DOTALL | re.IGNORECASE)
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span "
@@ -87,6 +87,9 @@ def read_page(source: str) -> tuple[str, list[int], list[str]]:
                 pending.append(" ")
             continue
         end_block()
+        # What a head may hold is no text, and anything else ends it, with or without a tag.
+        if tag in ("head", "base"):
+            continue
         if m[2]:
             depth = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] == tag), None)
             if depth is not None:
