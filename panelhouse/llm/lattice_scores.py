@@ -22,6 +22,7 @@ their counts in a join, where by the same bound no word has many rows.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 
@@ -36,9 +37,8 @@ from panelhouse.llm.lineage import stored
 from panelhouse.llm.words import Words, equal_before, find_words, in_chunks, mix, text_bytes
 
 FREQUENT_SHARE = 1e-6
-#: Pieces never cross a multiple of this many bytes in a word, which bounds the recursion.
-SPAN_BYTES = 64
-LONGEST_PIECE = 16
+#: Words of up to so many bytes are worked on together, longer ones one by one.
+TOGETHER_BYTES = 64
 FLOOR = 0.01
 #: How many words of a text weigh as much as all that training says.
 PRIOR_WORDS = 300.0
@@ -59,11 +59,13 @@ class Pieces:
         tokens = [ranks.bytes[b - n:b].tobytes() for b, n in zip(ranks.ends.tolist(), ranks.lengths.tolist())]
         self.ranks = np.array([tokens.index(b" "), *(
             i for i, t in enumerate(tokens)
-            if t.strip(b" ") and len(t) <= LONGEST_PIECE and b" " not in t[1:] and not any(c in b"\t\n\v\f\r" for c in t))])
+            if t.strip(b" ") and b" " not in t[1:] and not any(c in b"\t\n\v\f\r" for c in t))])
         kept = [tokens[i] for i in self.ranks[1:].tolist()]
         ends = np.cumsum([len(t.lstrip(b" ")) for t in kept])
         column = pa.array([b"".join(t.lstrip(b" ") for t in kept)], pa.large_binary())
         hashes = find_words(column).hashes(np.concatenate([[0], ends[:-1]]), ends)
+        #: The lengths that pieces have, in bytes without the blank.
+        self.sizes = np.unique(np.diff(ends, prepend=0)).tolist()
         hashes = np.where([t[:1] == b" " for t in kept], mix(hashes ^ _BEGIN), hashes)
         order = np.argsort(hashes)
         self.hashes, self.ranks[1:] = hashes[order], self.ranks[1:][order]
@@ -89,27 +91,26 @@ def lattice(words: Words, starts: np.ndarray, ends: np.ndarray, pieces: Pieces,
     If ``uses`` is given, the expected number of times that each piece is used is added to it.
     """
     total = np.zeros(len(starts))
-    spans = (ends - starts + SPAN_BYTES - 1) // SPAN_BYTES
-    word = np.repeat(np.arange(len(starts)), spans)
-    number = np.arange(len(word)) - np.repeat(np.cumsum(spans) - spans, spans)
-    begin = starts[word] + number * SPAN_BYTES
-    length = np.minimum(ends[word] - begin, SPAN_BYTES)
+    length = ends - starts
     order = np.argsort(-length, kind="stable")
-    for block in np.split(order, range(40_000, len(order), 40_000)):
-        logs = _forward(words, begin[block], length[block], number[block] == 0, pieces, uses)
-        total += np.bincount(word[block], logs, len(total))
+    long = int((length > TOGETHER_BYTES).sum())
+    for word in order[:long].tolist():
+        total[word] = _forward_long(words, int(starts[word]), int(ends[word]), pieces, uses)
+    for block in np.split(order[long:], range(40_000, len(order) - long, 40_000)):
+        total[block] = _forward(words, starts[block], length[block], pieces, uses)
     return total
 
 
-def _forward(words: Words, begin: np.ndarray, length: np.ndarray, first: np.ndarray, pieces: Pieces,
-             uses: np.ndarray | None) -> np.ndarray:
-    """``lattice`` of byte ranges in descending order of length, each within a span."""
+def _forward(words: Words, begin: np.ndarray, length: np.ndarray, pieces: Pieces, uses: np.ndarray | None) -> np.ndarray:
+    """``lattice`` of words in descending order of length."""
     reached = np.full((int(length.max(initial=0)) + 1, len(begin)), -np.inf)
-    reached[0] = np.where(first, pieces.logs[0], 0.0)
+    reached[0] = pieces.logs[0]
     open_at = np.searchsorted(-length, -np.arange(len(reached)), side="right")
     arcs = []
     for i in range(len(reached) - 1):
-        for size in range(1, min(LONGEST_PIECE, len(reached) - 1 - i) + 1):
+        for size in pieces.sizes:
+            if i + size >= len(reached):
+                break
             n = open_at[i + size]
             hashes = words.hashes(begin[:n] + i, begin[:n] + i + size)
             at, piece = pieces.find(hashes)
@@ -118,7 +119,6 @@ def _forward(words: Words, begin: np.ndarray, length: np.ndarray, first: np.ndar
             arcs.append((i, size, at, piece, came))
             if i == 0:
                 at, piece = pieces.find(mix(hashes ^ _BEGIN))
-                at, piece = at[first[at]], piece[first[at]]
                 reached[size, at] = np.logaddexp(reached[size, at], pieces.logs[piece])
                 arcs.append((-1, size + 1, at, piece, pieces.logs[piece]))
     total = reached[length, np.arange(len(begin))]
@@ -130,7 +130,45 @@ def _forward(words: Words, begin: np.ndarray, length: np.ndarray, first: np.ndar
             rest = onward[i + size, at]
             uses += np.bincount(piece, np.exp(came + rest - total[at]), len(uses))
             onward[i, at] = np.logaddexp(onward[i, at], pieces.logs[piece] + rest)
-        uses[0] += np.exp(pieces.logs[0] + onward[0, first] - total[first]).sum()
+        uses[0] += np.exp(pieces.logs[0] + onward[0] - total).sum()
+    return total
+
+
+def _arcs(words: Words, start: int, end: int, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the pieces found in one word begin and end, and their numbers, in order of their
+    ends. The blank before the word lies between places 0 and 1."""
+    found = [(np.array([0]), np.array([1]), np.array([0]))]
+    for size in pieces.sizes:
+        if start + size <= end:
+            begin = np.arange(start, end - size + 1)
+            hashes = words.hashes(begin, begin + size)
+            at, piece = pieces.find(hashes)
+            found.append((at + 1, at + 1 + size, piece))
+            at, piece = pieces.find(mix(hashes[:1] ^ _BEGIN))
+            found.append((at, at + 1 + size, piece))
+    begin, to, piece = (np.concatenate(x).astype(np.int32) for x in zip(*found))
+    order = np.argsort(to, kind="stable")
+    return begin[order], to[order], piece[order]
+
+
+def _forward_long(words: Words, start: int, end: int, pieces: Pieces, uses: np.ndarray | None) -> float:
+    """``lattice`` of one word. All its pieces are found first, so each place costs only the
+    pieces that end there."""
+    begin, to, piece = _arcs(words, start, end, pieces)
+    logs = pieces.logs[piece]
+    reached = [0.0] + [-math.inf] * (end - start + 1)
+    bounds = np.searchsorted(to, np.arange(1, len(reached) + 1)).tolist()
+    for place, (a, b) in enumerate(zip(bounds, bounds[1:]), 1):
+        came = [reached[i] + log for i, log in zip(begin[a:b].tolist(), logs[a:b].tolist())]
+        most = max(came, default=-math.inf)
+        if most > -math.inf:
+            reached[place] = most + math.log(sum(math.exp(x - most) for x in came))
+    total = reached[-1]
+    if uses is not None:
+        onward = [-math.inf] * (len(reached) - 1) + [0.0]
+        for i, j, log in zip(begin[::-1].tolist(), to[::-1].tolist(), logs[::-1].tolist()):
+            onward[i] = float(np.logaddexp(onward[i], log + onward[j]))
+        np.add.at(uses, piece, np.exp(np.array(reached)[begin] + logs + np.array(onward)[to] - total))
     return total
 
 
@@ -194,7 +232,8 @@ def lattice_scores(docs: DataFrame, training: DataFrame, ranks_path: str) -> Dat
     """Each row of ``docs`` (``doc_id``, ``text``; other columns are ignored), scored by what
     the texts of ``training`` teach: ``doc_id``, ``n_tokens`` (words and one end),
     ``n_known`` (tokens that training has), ``train_tokens``, ``base_score`` (log10 under
-    smoothed word counts) and ``score`` (log10 under the lattice).
+    smoothed word counts), ``score`` (log10 under words, lattice and what the text has said)
+    and ``lattice_score`` (log10 under the lattice alone).
 
     Null texts count as empty and have an end only. Without training texts every piece is as
     likely as any other and the end has probability one half.
@@ -219,7 +258,8 @@ def lattice_scores(docs: DataFrame, training: DataFrame, ranks_path: str) -> Dat
         for batch in in_chunks(batches, "text"):
             words = find_words(batch.column("text"), lower=True)
             hashes, first, number = np.unique(words.hashes(), return_index=True, return_inverse=True)
-            new = np.log10(1 - known) + lattice(words, words.starts[first], words.ends[first], pieces) / np.log(10)
+            alone = lattice(words, words.starts[first], words.ends[first], pieces) / np.log(10)
+            new = np.log10(1 - known) + alone
             at = np.minimum(np.searchsorted(frequent, hashes), max(len(frequent) - 1, 0))
             common = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
             count = np.where(common, frequent_counts[at], 0) if len(frequent) else np.zeros(len(hashes))
@@ -235,14 +275,14 @@ def lattice_scores(docs: DataFrame, training: DataFrame, ranks_path: str) -> Dat
             bounds = np.searchsorted(words.row[rare], np.arange(words.rows + 1)).astype(np.int32)
             values = hashes.view(np.int64)[number[rare]], new.astype(np.float32)[number[rare]], said[rare].astype(np.int32)
             lists = [pa.ListArray.from_arrays(pa.array(bounds), pa.array(x)) for x in values]
-            sums = [np.bincount(words.row, x, words.rows) for x in (often, base[number], full)]
+            sums = [np.bincount(words.row, x, words.rows) for x in (often, base[number], full, alone[number] + np.log10(1 - end))]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(np.diff(before) + 1), pa.array(sums[0].astype(np.int64)),
-                pa.array(sums[1]), pa.array(sums[2]), *lists],
-                names=["doc_id", "n_tokens", "n_common", "base", "full", "words", "new", "said"])
+                *map(pa.array, sums[1:]), *lists],
+                names=["doc_id", "n_tokens", "n_common", "base", "full", "alone", "words", "new", "said"])
 
     parts = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        scored, "doc_id long, n_tokens long, n_common long, base double, full double, words array<long>, new array<float>, said array<int>"))
+        scored, "doc_id long, n_tokens long, n_common long, base double, full double, alone double, words array<long>, new array<float>, said array<int>"))
     parts = parts.withColumn("row", F.monotonically_increasing_id())
     rare = parts.select("row", F.inline(F.arrays_zip("words", "new", "said"))).join(
         counts.where((F.col("count") < n * FREQUENT_SHARE) & (F.col("word") != b"")).select(F.col("hash").alias("words"), "count"),
@@ -259,7 +299,8 @@ def lattice_scores(docs: DataFrame, training: DataFrame, ranks_path: str) -> Dat
         "doc_id", "n_tokens", (F.col("n_common") + F.coalesce("more_known", zero) + int(ends > 0)).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more_base", zero) + float(np.log10((ends + 0.1) / scale))).alias("base_score"),
-        (F.col("full") + F.coalesce("more", zero) + float(np.log10(end))).alias("score"))
+        (F.col("full") + F.coalesce("more", zero) + float(np.log10(end))).alias("score"),
+        (F.col("alone") + float(np.log10(end))).alias("lattice_score"))
 
 
 def lattice_scores_job(spark: SparkSession, tables: str, ranks_path: str | None = None) -> DataFrame:
@@ -269,4 +310,4 @@ def lattice_scores_job(spark: SparkSession, tables: str, ranks_path: str | None
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     out = held_out(F.col("doc_id"), 10)
     scores = lattice_scores(docs, docs.where(~out), ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    return scores.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scores.select("doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "lattice_score")
