@@ -28,11 +28,14 @@ from pyspark.sql import functions as F
 
 from panelhouse.llm.lineage import stored, written
 
+#: What follows a tag's name. Quotes delimit a value only right after its equals sign.
+_ATTRIBUTES = r"""(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*"""
 #: Markup, in the order in which it is looked for: comments, elements whose content is no
-#: text, declarations, and tags.
+#: text, declarations, and tags. Only a drawing can end within its own tag.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|textarea|select|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)""", re.DOTALL | re.IGNORECASE)
+    rf"<!--.*?(?:-->|\Z)|<svg\b(?:{_ATTRIBUTES})(?<=/)>"
+    rf"|<(script|style|noscript|template|svg|title|textarea|select|iframe|object)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)({_ATTRIBUTES})(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr meta link".split())
@@ -128,21 +131,29 @@ def align(tree: str, reference: str) -> dict[int, int]:
     labels match, order is kept, and as many nodes as possible are matched."""
     (a_labels, a_children), (b_labels, b_children) = read_tree(tree), read_tree(reference)
 
-    def match(a: int, b: int) -> list[tuple[int, int]]:
-        rows, columns = a_children[a], b_children[b]
-        before: list[list[tuple[int, int]]] = [[] for _ in range(len(columns) + 1)]
-        for i in rows:
-            now: list[list[tuple[int, int]]] = [[]]
+    # Pairs that can match, parents before their children; pages can be nested too deep to recurse.
+    pairs, below = [(0, 0)], {}
+    for a, b in pairs:  # grows as it goes
+        below[a, b] = [(i, j) for i in a_children[a] for j in b_children[b] if a_labels[i] == b_labels[j]]
+        pairs += below[a, b]
+    size: dict[tuple[int, int], int] = {}
+    chosen: dict[tuple[int, int], list[tuple[int, int]]] = {}
+    for a, b in reversed(pairs):
+        alike, columns = set(below[a, b]), b_children[b]
+        before: list[tuple[int, list[tuple[int, int]]]] = [(0, [])] * (len(columns) + 1)
+        for i in a_children[a]:
+            now: list[tuple[int, list[tuple[int, int]]]] = [(0, [])]
             for k, j in enumerate(columns):
-                best = max(before[k + 1], now[k], key=len)
-                if a_labels[i] == b_labels[j]:
-                    both = before[k] + match(i, j)
-                    best = both if len(both) > len(best) else best
+                best = max(before[k + 1], now[k], key=lambda x: x[0])
+                if (i, j) in alike and before[k][0] + size[i, j] > best[0]:
+                    best = before[k][0] + size[i, j], [*before[k][1], (i, j)]
                 now.append(best)
             before = now
-        return [(a, b), *before[-1]]
-
-    return dict(match(0, 0))
+        size[a, b], chosen[a, b] = before[-1][0] + 1, before[-1][1]
+    matched = [(0, 0)]
+    for pair in matched:  # grows as it goes
+        matched += chosen[pair]
+    return dict(matched)
 
 
 def slots_of(tree: str, reference: str) -> dict[int, int]:
