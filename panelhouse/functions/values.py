@@ -29,6 +29,9 @@ INTEGER_PATTERN = r"^-?[0-9]+\z"
 # A key typed as a number in a sheet: "12", "12.0", "1e3", with optional sign.
 NUMERIC_KEY_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
+# The same without an exponent: sign, and the digits before the point without leading zeros.
+PLAIN_NUMBER_PATTERN = r"^([+-]?)0*([0-9]*)(?:\.[0-9]*)?\z"
+
 BAD_NUMBER = "bad_number"
 UNKNOWN_UNIT = "unknown_unit"
 
@@ -44,8 +47,13 @@ def key_is_numeric(raw: Column | str) -> Column:
 
 
 def _integer_text(raw: Column) -> Column:
-    """The number in ``raw`` truncated toward zero and written in plain decimal."""
-    return raw.try_cast("decimal(38,18)").try_cast("bigint").cast("string")
+    """The number in ``raw`` truncated toward zero and written in plain decimal, whatever its
+    length. Null for an exponent that makes it longer than 20 digits."""
+    digits = F.regexp_extract(raw, PLAIN_NUMBER_PATTERN, 2)
+    sign = F.when(F.regexp_extract(raw, PLAIN_NUMBER_PATTERN, 1) == "-", F.lit("-")).otherwise(F.lit(""))
+    plain = F.when(digits == "", F.lit("0")).otherwise(F.concat(sign, digits))
+    whole = F.regexp_replace(raw.try_cast("decimal(38,18)").cast("string"), r"\..*", "")
+    return F.when(raw.rlike(PLAIN_NUMBER_PATTERN), plain).otherwise(F.when(whole == "-0", F.lit("0")).otherwise(whole))
 
 
 def normalize_area_code(raw: Column | str) -> Column:

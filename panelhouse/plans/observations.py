@@ -14,6 +14,7 @@ only. Every statistic over values (ranks, quantiles, grade counts) starts from
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,18 +92,19 @@ def selected_observations(spark: SparkSession, root: str) -> tuple[DataFrame, Da
 
 
 def matched_observations(observations: DataFrame, areas: DataFrame, indicators: DataFrame,
-                         years: DataFrame) -> DataFrame:
+                         years: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """One row per (grid cell, observation of it), typed by the grid row's unit.
 
     Equal to the dense rows that carry an observation, but built by joining the
     observations to the grid's member sets: indicators and years are fixed-size and
-    broadcast, areas grow and are left to adaptive execution.
+    broadcast, areas grow and are left to adaptive execution. ``also`` names further columns
+    of the observations to keep.
     """
     return (
         observations.join(F.broadcast(years), "year", "left_semi")
         .join(areas, "area_name")
         .join(F.broadcast(indicators), "indicator_code")
-        .select(*GRID_COLUMNS, parse_value("raw", "unit").alias("value"))
+        .select(*also, *GRID_COLUMNS, parse_value("raw", "unit").alias("value"))
     )
 
 

@@ -44,6 +44,7 @@ from panelhouse.plans.scoring import grade_sql
 from panelhouse.sources.masters import Masters, load_masters
 from panelhouse.sources.store import Run, TableStore, workspace_dir
 from panelhouse.sources.tables import SCHEMAS, read_table
+from panelhouse.sources.versions import VersionedTable
 
 STORED_TABLES = {"dim_year": "wh_dim_year", "dim_location": "wh_dim_area", "dim_indicator": "wh_dim_indicator"}
 STAGING_SCHEMA = T.StructType(
@@ -152,8 +153,8 @@ def stage_graded(spark: SparkSession, root: str, store: TableStore, computed: bo
 
 def write_located_staging(run: Run, prep: Prepared, dim_location: DataFrame) -> DataFrame:
     """The dense staging table with location ids, written into ``run`` and read back."""
-    run.write("staging", prep.dense_with_locations(dim_location))
-    return run.read("staging", LOCATED_STAGING_SCHEMA)
+    run.write("staging_located", prep.dense_with_locations(dim_location))
+    return run.read("staging_located", LOCATED_STAGING_SCHEMA)
 
 
 def load_graded(spark: SparkSession, root: str, store: TableStore, computed: bool = False,
@@ -172,6 +173,18 @@ def load_graded(spark: SparkSession, root: str, store: TableStore, computed: boo
     return load._replace(fact=load.run.read(fact_table))
 
 
+def publish_graded_version(spark: SparkSession, root: str, store: TableStore, table: VersionedTable) -> int:
+    """Publish the dense graded fact as the next version of ``table``, which writes only the
+    years and indicators whose rows changed, and return the version's number.
+
+    The dimensions are published just before. They keep every id that earlier versions use, so
+    a run that stops in between leaves the published fact right.
+    """
+    load = stage_graded(spark, root, store, stored=published_dimensions(spark, root, store))
+    load.run.publish()
+    return table.publish(load.fact)
+
+
 class RankedLoad(NamedTuple):
     run: Run
     dimensions: dict[str, DataFrame]
@@ -220,7 +233,6 @@ def sorted_graded_fact_job(spark: SparkSession, root: str) -> DataFrame:
     """The dense graded fact in its published order: value ascending with nulls last, then
     indicator id."""
     load = stage_graded(spark, root, store_for(spark))
-    load.run.publish()
     return load.fact.select(*GRADED_FACT_COLUMNS).orderBy(*fact_order())
 
 
@@ -248,7 +260,6 @@ def resolve_surrogate_keys_job(spark: SparkSession, root: str) -> DataFrame:
     run = store.new_run()
     written = write_dimensions(run, upsert_dimensions(stored, sources))
     staging = write_located_staging(run, prep, written["dim_location"])
-    run.publish()
     resolved = resolve_staged_keys(staging, written["dim_year"], written["dim_indicator"])
     return resolved.select("dim_year_id", "dim_indicator_id", "dim_location_id", "value")
 

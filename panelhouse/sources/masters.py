@@ -20,9 +20,9 @@ class Masters(NamedTuple):
 
 
 def repair_area_master(area_master: DataFrame, check: bool = True) -> DataFrame:
-    """Adds ``area_code`` (canonical code). Fails if an id is null or not a number."""
+    """Adds ``area_code`` (canonical code). Fails if an id is null, not a number, or has no code."""
     if check:
-        fail_if_any(area_master.where(~key_is_numeric("id")).select("row_no", "id"), "area_id_not_numeric")
+        fail_if_any(area_master.where(~key_is_numeric("id") | normalize_area_code("id").isNull()).select("row_no", "id"), "area_id_not_numeric")
     return area_master.withColumn("area_code", normalize_area_code("id"))
 
 
