@@ -86,7 +86,7 @@ def run_until_caught_up(df: DataFrame, output_path: str, checkpoint_path: str) -
         raise RuntimeError(f"stream stopped: {error}")
 
 
-def _stream_folder(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
+def stream_folder(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
     """Where the job ``name`` keeps its output and progress for the tables in ``root``. It is
     the same on every call, so a later call goes on where the last one ended."""
     base = f"{workspace_dir(spark)}/streams/{name}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
@@ -96,7 +96,7 @@ def _stream_folder(spark: SparkSession, name: str, root: str) -> tuple[str, str]
 def stream_long_observations_job(spark: SparkSession, root: str) -> DataFrame:
     """Keep the typed long observations current while sheet rows arrive: runs the stream
     until it has caught up with ``root``'s sheet rows and returns the output table."""
-    output, checkpoint = _stream_folder(spark, "long_observations", root)
+    output, checkpoint = stream_folder(spark, "long_observations", root)
     stream = long_observations(read_sheet_rows_stream(spark, f"{root}/{SHEET_ROWS_FILES}"),
                                read_table(spark, root, "source_files"), read_table(spark, root, "indicator_master"))
     run_until_caught_up(stream, output, checkpoint)
@@ -106,7 +106,7 @@ def stream_long_observations_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_unparseable_cells_job(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine unreadable cells while sheet rows arrive: runs the stream until it has
     caught up and returns the quarantine table."""
-    output, checkpoint = _stream_folder(spark, "unparseable_cells", root)
+    output, checkpoint = stream_folder(spark, "unparseable_cells", root)
     stream = unparseable_cells(read_sheet_rows_stream(spark, f"{root}/{SHEET_ROWS_FILES}"),
                                read_table(spark, root, "indicator_master"))
     run_until_caught_up(stream, output, checkpoint)
