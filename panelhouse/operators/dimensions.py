@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelhouse.functions.values import fill_marker, normalize_area_code, normalize_year
 from panelhouse.operators.ranking import prefix_counts
-from panelhouse.operators.reshape import keep_last
+from panelhouse.operators.reshape import keep_first, keep_last
 
 INSERTED, UPDATED, RETAINED = "inserted", "updated", "retained"
 
@@ -200,3 +200,13 @@ def keys_by_load(versions: Sequence[DataFrame], spec: DimensionSpec) -> DataFram
     first = held.groupBy(spec.key).agg(F.min("_in").alias("added_by"))
     return versions[-1].select(spec.key, "id").join(first, spec.key).select(
         F.lit(spec.name).alias("dimension"), F.col(spec.key).alias("business_key"), "id", "added_by")
+
+
+def kept_places(dimension: DataFrame, source: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """(dimension, business_key, id, first_row, kept_row): the places of the first and the last
+    source row with each key of ``dimension``; null if the source has none."""
+    rows = source.select(spec.key, "row_no")
+    first = keep_first(rows, [spec.key], ["row_no"]).withColumnRenamed("row_no", "first_row")
+    last = keep_last(rows, [spec.key], ["row_no"]).withColumnRenamed("row_no", "kept_row")
+    return dimension.join(first.join(last, spec.key), spec.key, "left").select(
+        F.lit(spec.name).alias("dimension"), F.col(spec.key).alias("business_key"), "id", "first_row", "kept_row")

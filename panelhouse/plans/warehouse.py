@@ -41,6 +41,7 @@ from panelhouse.plans.observations import (
     prepare,
 )
 from panelhouse.plans.scoring import grade_sql
+from panelhouse.sources.master_files import masters_from_files
 from panelhouse.sources.masters import Masters, load_masters
 from panelhouse.sources.store import Run, TableStore, workspace_dir
 from panelhouse.sources.tables import SCHEMAS, read_table
@@ -332,6 +333,14 @@ def publish_dimensions(store: TableStore, stored: dict[str, DataFrame], sources:
     return upserted, written
 
 
+def refresh_from_files(spark: SparkSession, folder: str, stored: dict[str, DataFrame], store: TableStore) -> DataFrame:
+    """Upsert the master files in ``folder`` into ``stored`` and publish the three dimensions
+    together. Returns each row's key and id, with the places of its key in the files."""
+    sources = dimension_sources(masters_from_files(spark, folder))
+    _, written = publish_dimensions(store, stored, sources)
+    return _union([dims.kept_places(written[s.name], sources[s.name], s) for s in dims.DIMENSIONS])
+
+
 def refresh(spark: SparkSession, root: str, names: tuple[str, ...]) -> tuple[dict, dict]:
     masters = load_masters(spark, root, check=_keys_used(names))
     sources = dimension_sources(masters, check="dim_location" in names)
