@@ -58,6 +58,9 @@ THRESHOLDS_CSV_SCHEMA = T.StructType(
     + [T.StructField(f"computed_grade_{g}", T.DoubleType()) for g in "abc"]
 )
 
+# Every write of a load counts its rows as it goes.
+ROWS = {"rows": F.count(F.lit(1))}
+
 
 def _keys_used(names: tuple[str, ...]) -> tuple[str, ...]:
     """Masters whose repaired keys the given dimension upserts read."""
@@ -115,7 +118,7 @@ def write_dimensions(run: Run, upserted: dict[str, DataFrame]) -> dict[str, Data
     specs = {s.name: s for s in dims.DIMENSIONS}
     out = {}
     for name, df in upserted.items():
-        run.write(name, dims.dimension_table(df, specs[name]))
+        run.write(name, dims.dimension_table(df, specs[name]), measures=ROWS)
         out[name] = run.read(name)
     return out
 
@@ -154,7 +157,7 @@ def stage_graded(spark: SparkSession, root: str, store: TableStore, computed: bo
 
 def write_located_staging(run: Run, prep: Prepared, dim_location: DataFrame) -> DataFrame:
     """The dense staging table with location ids, written into ``run`` and read back."""
-    run.write("staging_located", prep.dense_with_locations(dim_location))
+    run.write("staging_located", prep.dense_with_locations(dim_location), measures=ROWS | {"values": F.count("value")})
     return run.read("staging_located", LOCATED_STAGING_SCHEMA)
 
 
@@ -169,7 +172,8 @@ def load_graded(spark: SparkSession, root: str, store: TableStore, computed: boo
     unless given, or ``published_dimensions`` to continue from the last load.
     """
     load = stage_graded(spark, root, store, computed, stored)
-    load.run.write(fact_table, load.fact.orderBy(*fact_order()))
+    measures = ROWS | {"values": F.count("value"), "grades": F.count("relative_value")}
+    load.run.write(fact_table, load.fact.orderBy(*fact_order()), measures=measures)
     load.run.publish()
     return load._replace(fact=load.run.read(fact_table))
 
@@ -266,25 +270,25 @@ def resolve_surrogate_keys_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_audit_counts_job(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts per stage and table of one graded load, for run logs."""
+    """Row counts per stage and table of one graded load, for run logs. What the load wrote is
+    counted by the writes themselves and not read again."""
     load = load_graded(spark, root, store_for(spark))
     prep = load.prepared
     from panelhouse.operators.reshape import area_members, indicator_members, year_members
 
     grid_rows = (area_members(prep.masters.area).count() * indicator_members(prep.masters.indicator).count()
                  * year_members(prep.masters.year).count())
-    dense = load.staging.agg(F.count(F.lit(1)).alias("rows"), F.count("value").alias("values")).first()
-    fact = load.fact.agg(F.count(F.lit(1)).alias("rows"), F.count("value").alias("values"),
-                         F.count("relative_value").alias("grades")).first()
+    found = load.run.measured
+    dense, fact = found["staging_located"], found["fact_graded"]
     metrics = [
         ("wide_rows", prep.wide.count()),
         ("long_rows", prep.observations.count()),
         ("grid_rows", grid_rows),
         ("dense_rows", dense["rows"]),
         ("dense_values", dense["values"]),
-        ("dim_year_rows", load.dimensions["dim_year"].count()),
-        ("dim_location_rows", load.dimensions["dim_location"].count()),
-        ("dim_indicator_rows", load.dimensions["dim_indicator"].count()),
+        ("dim_year_rows", found["dim_year"]["rows"]),
+        ("dim_location_rows", found["dim_location"]["rows"]),
+        ("dim_indicator_rows", found["dim_indicator"]["rows"]),
         ("fact_rows", fact["rows"]),
         ("fact_values", fact["values"]),
         ("fact_grades", fact["grades"]),

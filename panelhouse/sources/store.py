@@ -16,11 +16,12 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MANIFEST = "_published"
+RUN_STAMP = "%Y%m%dT%H%M%S%f"
 _MANIFEST_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("table_name", T.StringType()),
@@ -68,7 +69,7 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 def new_run_id() -> str:
     """Run ids sort by start time; the random tail keeps concurrent runs apart."""
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime(RUN_STAMP)
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
@@ -77,19 +78,27 @@ class Run:
     store: "TableStore"
     run_id: str
     written: dict[str, tuple[str, str]] = field(default_factory=dict)
+    measured: dict[str, dict[str, int]] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         return f"{self.store.root}/runs/{self.run_id}/{table}"
 
-    def write(self, table: str, df: DataFrame, fmt: str = "parquet", single_file: bool = False) -> str:
-        """Write ``df`` as this run's version of ``table``; not visible until published."""
+    def write(self, table: str, df: DataFrame, fmt: str = "parquet", single_file: bool = False,
+              measures: dict[str, Column] | None = None) -> str:
+        """Write ``df`` as this run's version of ``table``; not visible until published.
+        ``measures`` are aggregates that the write itself takes, kept in ``measured``."""
         out = self.path(table)
+        observation = Observation()
+        if measures:
+            df = df.observe(observation, *[value.alias(name) for name, value in measures.items()])
         writer_df = df.coalesce(1) if single_file else df
         writer = writer_df.write.mode("errorifexists")
         if fmt == "csv":
             writer = writer.options(**CSV_OPTIONS, quoteAll=True)
         writer.format(fmt).save(out)
         self.written[table] = (out, fmt)
+        if measures:
+            self.measured[table] = observation.get
         return out
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
@@ -125,6 +134,15 @@ class TableStore:
     def published(self) -> DataFrame:
         return self.spark.read.schema(_MANIFEST_SCHEMA).json(f"{self.root}/{MANIFEST}")
 
+    def superseded(self, older_than: _dt.timedelta) -> DataFrame:
+        """(table_name, path) of published tables that a newer run replaced, and whose own run
+        began longer ago than ``older_than``, so that readers have had time to finish. Nothing
+        is removed here; that is up to whoever owns the storage."""
+        newest = F.max("run_id").over(Window.partitionBy("table_name"))
+        limit = (_dt.datetime.now(_dt.timezone.utc) - older_than).strftime(RUN_STAMP)
+        return (self.published().withColumn("_newest", newest)
+                .where((F.col("run_id") < F.col("_newest")) & (F.col("run_id") < limit)).select("table_name", "path"))
+
     def current_path(self, table: str) -> tuple[str, str] | None:
         """Path and format of the newest published version of ``table``, if any."""
         try:

@@ -1,8 +1,8 @@
 """Continuous versions of the observation jobs, as Structured Streaming queries.
 
 Sheet rows arrive as an append-only stream of Parquet files; the listing and the indicator
-master are read whole and joined to each micro-batch (stream-static joins, broadcast, as
-both are small). Results go to a Parquet sink whose commit log, together with the
+master are read whole and joined to each micro-batch. Only the master has a fixed size and
+is broadcast; the listing grows with the areas, so its measured size decides. Results go to a Parquet sink whose commit log, together with the
 query's checkpoint, gives exactly-once output: after a stop and restart on the same
 checkpoint, every input row contributes its rows once.
 """
@@ -51,7 +51,7 @@ def long_observations(sheet_rows: DataFrame, source_files: DataFrame, indicator_
     read raises, which stops the stream before that micro-batch is committed."""
     selected = source_files.where(is_selected()).select("file_id")
     rows = sheet_rows.select("file_id", "province", "indicator_id", *YEAR_COLUMNS).join(
-        F.broadcast(selected), "file_id", "left_semi")
+        selected, "file_id", "left_semi")
     typed = unpivot_years(rows).join(F.broadcast(_units(indicator_master)), "indicator_code")
     fault = cell_fault("raw", "unit")
     checked = F.when(fault.isNotNull(),
