@@ -5,11 +5,12 @@ strings. Other long strings go through a battery of tests against what ordinary
 same length would show, in the alphabet that the string seems to be encoded in:
 
 - a chi-squared statistic of how evenly it uses the alphabet, which words do not;
-- the number of runs of small letters, capitals and digits, which are few in words;
-- the serial correlation of its characters, which is high for counted or repeated patterns
-  and rules them out.
+- the number of runs, where a capital with the small letters after it is one run and so are
+  capitals or digits in a row. Names joined by case, hyphens or slashes have few, each a word;
+- the serial correlation of vowels, which alternate with consonants in words of most languages.
 
-The first two give a joint p-value. What counts as a find is decided for all texts together:
+The three give a joint p-value. Strings whose characters themselves correlate strongly are
+counted or repeated patterns and are ruled out. What counts as a find is decided for all texts together:
 within each range of lengths, false finds are held to ``FALSE_SHARE`` of all finds (Benjamini
 and Hochberg), so a corpus with many long strings needs stronger evidence.
 """
@@ -46,8 +47,11 @@ ENCODINGS = ((10, re.compile(r"[0-9]+")), (16, re.compile(r"[0-9a-f]+|[0-9A-F]+"
 #: Shares of the letters in running English text, in falling order.
 LETTER_SHARES = np.array([0.127, 0.091, 0.082, 0.075, 0.07, 0.067, 0.063, 0.061, 0.06, 0.043, 0.04, 0.028, 0.028,
                           0.024, 0.024, 0.022, 0.02, 0.02, 0.019, 0.015, 0.01, 0.008, 0.002, 0.0015, 0.001, 0.0007])
-#: How often the kind of character changes within ordinary words and names.
-CHANGE_RATE = 0.12
+#: Words within a name, with the share of its letters and digits at which a new one begins.
+RUN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
+RUN_RATE = 0.2
+#: The usual serial correlation of vowels within words.
+VOWELS, VOWEL_CORRELATION = frozenset("aeiouyAEIOUY"), -0.35
 
 
 def _below(z: float) -> float:
@@ -59,7 +63,8 @@ def randomness(text: str) -> float:
     codes = np.frombuffer(text.rstrip("=").encode(), np.uint8).astype(float)
     n = len(codes)
     size = next(size for size, form in ENCODINGS if form.fullmatch(text))
-    counts = np.unique(codes, return_counts=True)[1]
+    # A name's capitals are the same letters, so case doesn't make its use of them more even.
+    counts = np.unique(np.frombuffer(text.rstrip("=").lower().encode(), np.uint8), return_counts=True)[1]
     uneven = (counts**2).sum() * size / n - n
     q = LETTER_SHARES / LETTER_SHARES.sum()
     second, third = (q**2).sum(), (q**3).sum()
@@ -67,17 +72,26 @@ def randomness(text: str) -> float:
     spread = size * math.sqrt(4 * n * (third - second**2) + 2 * second**2)
     even = _below((uneven - usual) / max(spread, 1e-9))
 
-    kinds = np.where(codes < 58, 0, np.where(codes < 91, 1, 2))
-    changes = int((kinds[1:] != kinds[:-1]).sum())
-    expected, deviation = (n - 1) * CHANGE_RATE, math.sqrt((n - 1) * CHANGE_RATE * (1 - CHANGE_RATE))
-    mixed = _below((expected - changes) / deviation)
+    runs = RUN.findall(text)
+    letters = sum(map(len, runs))
+    expected, deviation = letters * RUN_RATE, math.sqrt(max(letters, 1) * RUN_RATE * (1 - RUN_RATE))
+    mixed = _below((expected - len(runs)) / deviation)
+
+    # Pairs of neighbours count only within a run, where words would alternate. Beside small
+    # letters, runs of capitals are abbreviations.
+    words = [run for run in runs if run.isalpha() and (run[-1].islower() or text.isupper())]
+    vowels = [np.array([c in VOWELS for c in word], float) for word in words]
+    share = np.concatenate(vowels).mean() if vowels else 0.0
+    pairs = sum(len(v) - 1 for v in vowels)
+    together = sum(((v[1:] - share) * (v[:-1] - share)).sum() for v in vowels) / max(share * (1 - share), 1e-9)
+    unlike = _below((VOWEL_CORRELATION * pairs - together) / math.sqrt(pairs)) if pairs and 0 < share < 1 else 0.5
 
     away = codes - codes.mean()
     serial = (away[1:] * away[:-1]).sum() / max((away**2).sum(), 1e-9)
     if abs(serial) * math.sqrt(n) > 4:
         return 0.0
-    joint = -2 * (math.log(max(even, 1e-300)) + math.log(max(mixed, 1e-300)))
-    return (-joint / 2 + math.log1p(joint / 2)) / math.log(10)
+    half = -sum(math.log(max(p, 1e-300)) for p in (even, mixed, unlike))
+    return (-half + math.log1p(half + half**2 / 2)) / math.log(10)
 
 
 def known_forms(text: str) -> list[tuple[int, int, int]]:
