@@ -3,7 +3,8 @@
 Toxic documents go first, then exact copies, then all but one document of each group of near
 duplicates. What stays is mixed by source and encoded. Each stage is a function of (spark,
 docs, tables), where ``tables`` is the folder of all input tables. All stages but the last
-return the columns of the documents.
+return the columns of the documents. The last returns ``doc_id``, ``source``, ``n_tokens`` and
+``ids``, the tokens of each text that the mix takes, once for each time it takes it.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelhouse.llm.byte_pairs import RANKS_FILE, token_digests
+from panelhouse.llm.byte_pairs import RANKS_FILE, encode
 from panelhouse.llm.exact_duplicates import drop_exact_duplicates
 from panelhouse.llm.lineage import written
 from panelhouse.llm.near_duplicates import drop_near_duplicates
@@ -37,7 +39,8 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    return token_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    tokens = encode(docs.select("doc_id", "source", "text"), os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    return tokens.select("doc_id", "source", F.size("ids").alias("n_tokens"), "ids")
 
 
 STAGES = [
