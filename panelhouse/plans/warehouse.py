@@ -57,9 +57,8 @@ THRESHOLDS_CSV_SCHEMA = T.StructType(
     SCHEMAS["indicator_master"].fields
     + [T.StructField(f"computed_grade_{g}", T.DoubleType()) for g in "abc"]
 )
-
 # Every write of a load counts its rows as it goes.
-ROWS = {"rows": F.count(F.lit(1))}
+ROWS = {"rows": "count(1)"}
 
 
 def _keys_used(names: tuple[str, ...]) -> tuple[str, ...]:
@@ -157,7 +156,7 @@ def stage_graded(spark: SparkSession, root: str, store: TableStore, computed: bo
 
 def write_located_staging(run: Run, prep: Prepared, dim_location: DataFrame) -> DataFrame:
     """The dense staging table with location ids, written into ``run`` and read back."""
-    run.write("staging_located", prep.dense_with_locations(dim_location), measures=ROWS | {"values": F.count("value")})
+    run.write("staging_located", prep.dense_with_locations(dim_location), measures=ROWS | {"values": "count(value)"})
     return run.read("staging_located", LOCATED_STAGING_SCHEMA)
 
 
@@ -172,7 +171,7 @@ def load_graded(spark: SparkSession, root: str, store: TableStore, computed: boo
     unless given, or ``published_dimensions`` to continue from the last load.
     """
     load = stage_graded(spark, root, store, computed, stored)
-    measures = ROWS | {"values": F.count("value"), "grades": F.count("relative_value")}
+    measures = ROWS | {"values": "count(value)", "grades": "count(relative_value)"}
     load.run.write(fact_table, load.fact.orderBy(*fact_order()), measures=measures)
     load.run.publish()
     return load._replace(fact=load.run.read(fact_table))

@@ -16,7 +16,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,13 +84,13 @@ class Run:
         return f"{self.store.root}/runs/{self.run_id}/{table}"
 
     def write(self, table: str, df: DataFrame, fmt: str = "parquet", single_file: bool = False,
-              measures: dict[str, Column] | None = None) -> str:
+              measures: dict[str, str] | None = None) -> str:
         """Write ``df`` as this run's version of ``table``; not visible until published.
-        ``measures`` are aggregates that the write itself takes, kept in ``measured``."""
+        ``measures`` are aggregates, as SQL, that the write itself takes and keeps in ``measured``."""
         out = self.path(table)
         observation = Observation()
         if measures:
-            df = df.observe(observation, *[value.alias(name) for name, value in measures.items()])
+            df = df.observe(observation, *[F.expr(value).alias(name) for name, value in measures.items()])
         writer_df = df.coalesce(1) if single_file else df
         writer = writer_df.write.mode("errorifexists")
         if fmt == "csv":
