@@ -12,8 +12,11 @@ into groups.
 3. What remains forms candidate groups. Their documents meet again with full sets, and
    exact similarities decide about links.
 
-Large buckets and groups are dealt out in blocks, and every two blocks meet in one task, so
-no task holds a whole group. Tasks emit a star for each group they find, not its pairs.
+Large buckets and groups are dealt out in blocks, so no task holds a whole group. Each block
+first meets one leader, a document that is like many others. This links most near copies at a
+cost that grows in line with their number. Members linked so far needn't be compared with each
+other again: only the others still meet all blocks, so no link that joins documents is missed.
+Tasks emit a star for each group they find, not its pairs.
 Two documents of similarity 0.75 share no bucket with probability (1 - 0.75^4)^32, about
 5 in a million; higher similarities are missed far more rarely still.
 """
@@ -37,8 +40,8 @@ SIMILARITY_PERCENT = 75
 MINIMA, BAND_MINIMA = 128, 4
 #: Pairs whose estimate is this far below the limit (five standard errors) are not checked.
 ESTIMATE_SLACK = 0.19
-#: Documents in a block, when signatures and when full sets are compared. Two blocks meet in
-#: a task, so larger ones mean fewer meetings, and full sets take more memory.
+#: Documents in a block, when signatures and when full sets are compared. Up to two blocks
+#: meet at once, so larger ones mean fewer meetings, and full sets take more memory.
 BLOCK_SIGNATURES, BLOCK_SETS = 2048, 128
 BLOCK_SHINGLES = 500_000
 
@@ -141,14 +144,15 @@ def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | Non
     yield None
 
 
-def _estimated_pairs(table: pa.Table, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of pairs in a cell whose signatures suggest enough similarity."""
+def _estimated_pairs(table: pa.Table, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers of pairs in a cell whose signatures suggest enough similarity, and that
+    similarity."""
     packed = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint64).reshape(len(cell), -1)
     size = table.column("n_shingles").to_numpy()
     left = np.searchsorted(cell, cell, side="right") - np.arange(len(cell))
     chance = 1 / 256
     floor = SIMILARITY_PERCENT / 100 - ESTIMATE_SLACK
-    first, found = np.arange(len(cell)), []
+    first, found, alike = np.arange(len(cell)), [], []
     for d in range(1, int(left.max())):
         first = first[left[first] > d]
         i = first[np.minimum(size[first], size[first + d]) * 100 >= SIMILARITY_PERCENT * np.maximum(size[first], size[first + d])]
@@ -156,13 +160,15 @@ def _estimated_pairs(table: pa.Table, cell: np.ndarray) -> tuple[np.ndarray, np.
         for shift in (4, 2, 1):
             differ |= differ >> np.uint64(shift)
         unequal = np.bitwise_count(differ & np.uint64(0x0101010101010101)).sum(axis=1)
-        i = i[(1 - unequal / MINIMA - chance) / (1 - chance) >= floor]
+        estimate = (1 - unequal / MINIMA - chance) / (1 - chance)
+        i = i[estimate >= floor]
         found.append(np.stack([i, i + d]))
-    return tuple(np.concatenate(found, axis=1)) if found else (first[:0], first[:0])
+        alike.append(estimate[estimate >= floor])
+    return (*np.concatenate(found, axis=1), np.concatenate(alike)) if found else (first[:0], first[:0], np.zeros(0))
 
 
-def _similar_pairs(table: pa.Table, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of pairs in a cell whose full sets are similar enough."""
+def _similar_pairs(table: pa.Table, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers of pairs in a cell whose full sets are similar enough, and that similarity."""
     sets = table.column("shingles").to_pylist()
     size = np.array([len(s) // 8 for s in sets])
     row = np.repeat(np.arange(len(cell)), size)
@@ -179,37 +185,86 @@ def _similar_pairs(table: pa.Table, cell: np.ndarray) -> tuple[np.ndarray, np.nd
     i, j = pair // width, pair // width + pair % width
     both = size[i] + size[j] - shared[pair]
     linked = 100 * shared[pair] >= SIMILARITY_PERCENT * both
-    return i[linked], j[linked]
+    return i[linked], j[linked], shared[pair][linked] / both[linked]
 
 
 def _stars(pairs: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Links each document to the first one of its group within the cell."""
+    """Links the documents of each group within a cell (``b``) to the one that is most like
+    the others (``a``). ``led`` says whether the bucket's leader is among them."""
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cell in _whole_cells(batches):
-            top = local_components(len(cell), *pairs(table, cell))
-            tied = np.flatnonzero(top != np.arange(len(cell)))
-            node = table.column("node").to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(node[top[tied]]), pa.array(node[tied])], names=["a", "b"])
+            i, j, alike = pairs(table, cell)
+            group = local_components(len(cell), i, j)
+            likeness = np.bincount(i, alike, len(cell)) + np.bincount(j, alike, len(cell))
+            centre = np.zeros(len(cell), np.int64)
+            order = np.argsort(likeness, kind="stable")
+            centre[group[order]] = order
+            tied = np.flatnonzero(centre[group] != np.arange(len(cell)))
+            node, bucket = table.column("node").to_numpy(), table.column("bucket").to_numpy()
+            led = np.zeros(len(cell), bool)
+            led[group[node == table.column("leader").to_numpy()]] = True
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
+                bucket[tied], node[centre[group[tied]]], node[tied], led[group[tied]])], names=["bucket", "a", "b", "led"])
     return links
 
 
 def _meet(rows: DataFrame, pairs: Callable) -> DataFrame:
-    """Links found by ``pairs`` among ``rows`` of equal ``bucket``, which are dealt out in
-    ``blocks`` blocks. Every two blocks of a bucket meet in a cell."""
-    mine = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    dealt = rows.withColumn("mine", mine).withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    dealt = dealt.where("blocks = 1 or mine <> other")
-    dealt = dealt.withColumn("low", F.least("mine", "other")).withColumn("high", F.greatest("mine", "other"))
-    dealt = dealt.drop("mine", "other", "blocks").repartition("bucket", "low", "high")
-    return dealt.sortWithinPartitions("bucket", "low", "high").mapInArrow(_stars(pairs), "a long, b long")
+    """Links found by ``pairs`` among the rows of each bucket that share one of their ``cells``."""
+    dealt = rows.withColumn("cell", F.explode("cells")).select("*", "cell.*").drop("cell", "cells")
+    dealt = dealt.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+    return dealt.mapInArrow(_stars(pairs), "bucket long, a long, b long, led boolean")
+
+
+def with_leader_cells(members: DataFrame, capacity: int) -> DataFrame:
+    """``members`` (``bucket``, ``node``, ``load``, ``rank``) of buckets that have several, with
+    the ``cells`` in which they meet. A bucket has as many ``blocks`` as its loads need, each of
+    about ``capacity``. Each block is a cell, and the member of the highest rank joins them all."""
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("n"), F.ceil(F.sum("load") / capacity).alias("blocks"),
+        F.max_by("node", F.struct("rank", "node")).alias("leader")).where("n > 1")
+    return members.join(buckets, "bucket").select("bucket", "node", "load", "leader", "blocks", F.expr("""
+        transform(if(node = leader, sequence(0L, blocks - 1), array(pmod(xxhash64(node), blocks))),
+                  i -> struct(i as low, i as high))""").alias("cells"))
+
+
+def with_remaining_cells(members: DataFrame, led: DataFrame, capacity: int) -> DataFrame:
+    """The members of buckets that aren't all ``led`` (``bucket``, ``node``: linked with the
+    leader), with the ``cells`` in which they still have to meet.
+
+    Led members are linked already. They meet each block of the other members, but not each
+    other, so a few strangers in a large group add little work.
+    """
+    known = members.join(led.withColumn("led", F.lit(True)), ["bucket", "node"], "left").withColumn("led", F.col("led").isNotNull())
+    others, linked = (F.coalesce(F.ceil(F.sum(F.when(x, F.col("load"))) / capacity), F.lit(0)) for x in (~F.col("led"), F.col("led")))
+    buckets = known.groupBy("bucket").agg(others.alias("others"), linked.alias("linked")).where("others > 0")
+    # Blocks of other members are numbered from 0, those of led members follow them.
+    return known.join(buckets, "bucket").select("bucket", "node", "leader", F.expr("""
+        if(led,
+           transform(sequence(0L, others - 1), i -> struct(i as low, others + pmod(xxhash64(node), linked) as high)),
+           transform(filter(sequence(0L, others + linked - 1), i -> i <> pmod(xxhash64(node), others)),
+                     i -> struct(least(i, pmod(xxhash64(node), others)) as low,
+                                 greatest(i, pmod(xxhash64(node), others)) as high)))""").alias("cells"))
+
+
+def _joined(members: DataFrame, capacity: int, attach: Callable, pairs: Callable) -> DataFrame:
+    """Links that join the same documents as comparing every two members of each bucket would.
+    ``attach`` adds what ``pairs`` reads."""
+    dealt = stored(with_leader_cells(members, capacity))
+    links = stored(_meet(attach(dealt), pairs))
+    large = dealt.where("blocks > 1").drop("cells")
+    if large.isEmpty():
+        return links
+    led = links.where("led").select("bucket", F.explode(F.array("a", "b")).alias("node")).distinct()
+    rest = stored(with_remaining_cells(large, led, capacity))
+    return links if rest.isEmpty() else stored(links.union(_meet(attach(rest), pairs)))
 
 
 def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_chunks(batches, "text"):
         values, bounds = shingle_sets(batch.column("text"))
         sets = [values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "bucket", "blocks")), pa.array(sets, pa.binary())],
-                                         names=["node", "bucket", "blocks", "shingles"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "bucket", "leader", "cells")), pa.array(sets, pa.binary())],
+                                         names=["node", "bucket", "leader", "cells", "shingles"])
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -228,20 +283,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                       .agg(F.min("doc_id").alias("node"), F.min_by(whole, "doc_id").alias("sketch"))
                       .select("set_sum", "set_mix", "node", "sketch.*"))
 
-    in_buckets = distinct.select("node", F.explode("buckets").alias("bucket"))
-    shared = in_buckets.groupBy("bucket").count().where("count > 1").select(
-        "bucket", F.ceil(F.col("count") / BLOCK_SIGNATURES).alias("blocks"))
-    candidates = in_buckets.join(shared, "bucket").join(distinct.select("node", "n_shingles", "signature"), "node")
-    groups = connected_components(_meet(candidates, _estimated_pairs))
-
-    sized = groups.join(distinct.select("node", "n_shingles"), "node")
-    blocks = sized.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    members = stored(groups.join(blocks, "component").select("node", F.col("component").alias("bucket"), "blocks"))
-    likely = maybe_in(texts, F.col("doc_id"), build_filter(members, F.col("node")), "likely").where("likely")
-    checked = likely.join(members, likely["doc_id"] == members["node"]).select("node", "bucket", "blocks", "text")
-    links = _meet(checked.mapInArrow(_packed_sets, "node long, bucket long, blocks long, shingles binary"), _similar_pairs)
-    linked = connected_components(links)
+    def with_signatures(members: DataFrame) -> DataFrame:
+        return members.join(distinct.select("node", "n_shingles", "signature"), "node")
+
+    def with_sets(members: DataFrame) -> DataFrame:
+        likely = maybe_in(texts, F.col("doc_id"), build_filter(members, F.col("node")), "likely").where("likely")
+        found = likely.join(members, likely["doc_id"] == members["node"]).select("node", "bucket", "leader", "cells", "text")
+        return found.mapInArrow(_packed_sets, "node long, bucket long, leader long, cells array<struct<low: long, high: long>>, shingles binary")
+
+    in_buckets = distinct.select("node", F.explode("buckets").alias("bucket"), F.lit(1).alias("load"), F.lit(0).alias("rank"))
+    likenesses = _joined(in_buckets, BLOCK_SIGNATURES, with_signatures, _estimated_pairs)
+    groups = connected_components(likenesses.select("a", "b"))
+    central = likenesses.groupBy(F.col("a").alias("node")).agg(F.count("*").alias("rank"))
+    load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_SETS))
+    members = (groups.join(distinct.select("node", load.alias("load")), "node").join(central, "node", "left")
+               .select(F.col("component").alias("bucket"), "node", "load", F.coalesce("rank", F.lit(0)).alias("rank")))
+    linked = connected_components(_joined(members, BLOCK_SHINGLES, with_sets, _similar_pairs).select("a", "b"))
 
     result = (sketches.select("doc_id", "n_shingles", "set_sum", "set_mix")
               .join(distinct.select("set_sum", "set_mix", "node"), ["set_sum", "set_mix"], "left")
