@@ -163,5 +163,5 @@ def _written(spans: str):
 def find_secrets_job(spark: SparkSession, tables: str) -> DataFrame:
     """Counts of known forms in all documents, a digest of their spans, and all spans."""
     found = find_secrets(spark.read.parquet(f"{tables}/documents.parquet"))
-    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    counts = [F.expr(f"size(filter(known, s -> s.kind = {k}))").cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
     return found.select("doc_id", *counts, F.sha2(_written("known"), 256).alias("base_sha256"), _written("found").alias("spans"))
