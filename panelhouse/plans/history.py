@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelhouse.functions.values import is_rankable
 from panelhouse.operators.ranking import GRADE_QUANTILES
-from panelhouse.operators.reshape import area_members, indicator_members, unpivot_years, year_members
+from panelhouse.operators.reshape import area_members, indicator_members, year_members
 from panelhouse.plans.observations import matched_observations, validate_selected_rows
 from panelhouse.plans.ranked_refresh import members_mark
 from panelhouse.sources.files import select_source_files, selected_wide_rows
@@ -47,7 +47,7 @@ def update_summaries(spark: SparkSession, root: str, store: TableStore) -> DataF
     new = selected if known is None else selected.join(known, ["file_id", "modified_at"], "left_anti")
     wide = selected_wide_rows(listing, read_table(spark, root, "sheet_rows")).join(new.select("file_id"), "file_id", "left_semi")
     validate_selected_rows(wide, *members)
-    cells = matched_observations(unpivot_years(wide), *members, also=["file_id"])
+    cells = matched_observations(wide, *members, also=["file_id"])
     summaries = summarize(cells.join(new, "file_id")).withColumn("members", F.lit(mark))
     if known is not None:
         summaries = summaries.unionByName(known.join(selected, ["file_id", "modified_at"], "left_semi"))

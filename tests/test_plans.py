@@ -4,7 +4,7 @@ build the dense table without shuffling the grid."""
 from helpers import plan_text
 from panelhouse.operators import reshape
 from panelhouse.plans import scoring
-from panelhouse.plans.observations import prepare, selected_observations
+from panelhouse.plans.observations import checked_observations, prepare, selected_observations
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -57,3 +57,15 @@ def test_only_the_sets_of_observed_cells_are_shuffled(spark):
     assert "hashpartitioning(area_name#" in plan_text(missing)
     assert not [line for line in plan_text(missing).splitlines() if "hashpartitioning(area_name#" in line and "indicator_code#" in line]
     assert sorted((r["area_code"], r["year"]) for r in missing.collect()) == [("01", "2019"), ("02", "2018"), ("02", "2019")]
+
+
+def test_sheet_rows_are_shuffled_before_they_become_one_for_each_year(spark, small_tables):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)  # As with areas that are too many to broadcast.
+    try:
+        plan = plan_text(checked_observations(spark, small_tables).matched)
+    finally:
+        spark.conf.set(setting, before)
+    # After the tree, the plan describes each step, inputs first.
+    assert "hashpartitioning(province#" in plan.split("Expand")[1]
